@@ -64,19 +64,27 @@ def _tree_expr(
         v = get(feature)
         return float32(v) if models.tree_float32 else v
 
+    def branch(child: int | None, parent: int) -> Column:
+        # A missing or dangling child ends the walk at the parent.
+        return build(child) if child is not None and child in nodes else leaf_value(parent)
+
     def build(node_id: int) -> Column:
         node = nodes[node_id]
         if node.is_leaf:
             return leaf_value(node_id)
         return F.when(
-            value(node.feature) <= F.lit(node.threshold), build(node.left_id)
-        ).otherwise(build(node.right_id))
+            value(node.feature) <= F.lit(node.threshold), branch(node.left_id, node_id)
+        ).otherwise(branch(node.right_id, node_id))
 
     return build(0)
 
 
 def tree_leaf(models: OccupancyModels, get: FeatureGetter = _plain) -> Column:
-    """Id of the leaf a row reaches: ``value <= threshold`` goes to ``left_id``."""
+    """Id of the leaf a row reaches: ``value <= threshold`` goes to ``left_id``.
+
+    A node without children is a leaf. Should a branch lead nowhere (a node
+    with one child, or a child id that is no node), the walk stops at that node.
+    """
     return _tree_expr(models, get, lambda n: F.lit(n).cast("long"))
 
 

@@ -328,3 +328,120 @@ def feature_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
         F.avg("z").alias("mean_z"),
         F.stddev_pop("z").alias("std_z"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names), used by
+# the tests to check the jobs above. ``DISTINCT ON (seq)`` keeps one copy of a
+# repeated reading; ``AT TIME ZONE 'UTC'`` takes UTC wall-clock parts.
+DISTINCT_READINGS_SQL = "SELECT DISTINCT ON (seq) * FROM readings"
+
+VALIDATE_READINGS_SQL = f"""
+SELECT seq,
+  CASE WHEN Temperature IS NULL OR Humidity IS NULL OR Light IS NULL OR CO2 IS NULL
+            OR HumidityRatio IS NULL THEN 'missing_feature'
+       WHEN NOT (isfinite(Temperature) AND isfinite(Humidity) AND isfinite(Light)
+                 AND isfinite(CO2) AND isfinite(HumidityRatio)) THEN 'non_finite_feature'
+       WHEN Occupancy IS NULL THEN 'missing_label'
+       WHEN Occupancy NOT IN (0, 1) THEN 'bad_label'
+       WHEN date IS NULL THEN 'missing_date'
+       ELSE 'valid' END AS verdict
+FROM ({DISTINCT_READINGS_SQL})
+"""
+
+LABEL_BALANCE_BY_ROOM_SQL = f"""
+SELECT room, count(*) AS readings,
+       count(*) FILTER (WHERE Occupancy IN (0, 1)) AS labelled,
+       count(*) FILTER (WHERE Occupancy = 1) AS occupied,
+       CASE WHEN count(*) FILTER (WHERE Occupancy IN (0, 1)) > 0
+            THEN count(*) FILTER (WHERE Occupancy = 1)
+                 / count(*) FILTER (WHERE Occupancy IN (0, 1)) END AS occupied_share
+FROM ({DISTINCT_READINGS_SQL}) GROUP BY room
+"""
+
+ROOM_DAILY_SUMMARY_SQL = f"""
+SELECT room, CAST(date AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS readings,
+       avg(Temperature) FILTER (WHERE isfinite(Temperature)) AS mean_Temperature,
+       avg(Humidity) FILTER (WHERE isfinite(Humidity)) AS mean_Humidity,
+       avg(Light) FILTER (WHERE isfinite(Light)) AS mean_Light,
+       avg(CO2) FILTER (WHERE isfinite(CO2)) AS mean_CO2,
+       avg(HumidityRatio) FILTER (WHERE isfinite(HumidityRatio)) AS mean_HumidityRatio,
+       count(*) FILTER (WHERE Occupancy IN (0, 1)) AS labelled,
+       count(*) FILTER (WHERE Occupancy = 1) AS occupied
+FROM ({DISTINCT_READINGS_SQL}) WHERE date IS NOT NULL GROUP BY ALL
+"""
+
+OCCUPANCY_RATE_BY_HOUR_SQL = f"""
+SELECT CAST(isodow(date AT TIME ZONE 'UTC') AS INTEGER) AS weekday,
+       CAST(hour(date AT TIME ZONE 'UTC') AS INTEGER) AS hour,
+       count(*) AS labelled, count(*) FILTER (WHERE Occupancy = 1) AS occupied,
+       count(*) FILTER (WHERE Occupancy = 1) / count(*) AS rate
+FROM ({DISTINCT_READINGS_SQL}) WHERE date IS NOT NULL AND Occupancy IN (0, 1) GROUP BY ALL
+"""
+
+READINGS_QUALITY_BY_ROOM_SQL = f"""
+WITH d AS ({DISTINCT_READINGS_SQL}),
+cols AS (
+  SELECT room, 'date' AS column_name, date IS NULL AS is_null, false AS non_finite FROM d
+  UNION ALL SELECT room, 'Temperature', Temperature IS NULL, Temperature IS NOT NULL AND NOT isfinite(Temperature) FROM d
+  UNION ALL SELECT room, 'Humidity', Humidity IS NULL, Humidity IS NOT NULL AND NOT isfinite(Humidity) FROM d
+  UNION ALL SELECT room, 'Light', Light IS NULL, Light IS NOT NULL AND NOT isfinite(Light) FROM d
+  UNION ALL SELECT room, 'CO2', CO2 IS NULL, CO2 IS NOT NULL AND NOT isfinite(CO2) FROM d
+  UNION ALL SELECT room, 'HumidityRatio', HumidityRatio IS NULL, HumidityRatio IS NOT NULL AND NOT isfinite(HumidityRatio) FROM d
+  UNION ALL SELECT room, 'Occupancy', Occupancy IS NULL, false FROM d
+)
+SELECT room, column_name, count(*) AS readings,
+       count(*) FILTER (WHERE is_null) AS nulls, count(*) FILTER (WHERE non_finite) AS non_finite
+FROM cols GROUP BY ALL
+"""
+
+READING_GAPS_SQL = """
+WITH t AS (SELECT DISTINCT room, date FROM readings WHERE date IS NOT NULL),
+p AS (SELECT room, lag(date) OVER (PARTITION BY room ORDER BY date) AS gap_start, date AS gap_end FROM t)
+SELECT room, gap_start, gap_end, CAST(trunc(epoch(gap_end) - epoch(gap_start)) AS BIGINT) AS gap_seconds
+FROM p WHERE gap_start IS NOT NULL AND epoch(gap_end) - epoch(gap_start) > 1800
+"""
+
+OUT_OF_ORDER_READINGS_SQL = f"""
+WITH d AS (SELECT seq, room, date FROM ({DISTINCT_READINGS_SQL}) WHERE date IS NOT NULL),
+r AS (SELECT *, max(date) OVER (PARTITION BY room ORDER BY seq
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ref FROM d)
+SELECT seq, room, date, CAST(trunc(epoch(ref) - epoch(date)) AS BIGINT) AS behind_seconds
+FROM r WHERE epoch(ref) - epoch(date) > 3600
+"""
+
+FEATURE_DRIFT_BY_DAY_SQL = f"""
+WITH d AS ({DISTINCT_READINGS_SQL}),
+z AS (
+  SELECT CAST(d.date AT TIME ZONE 'UTC' AS DATE) AS day, s.feature,
+         (CASE s.feature WHEN 'Temperature' THEN Temperature WHEN 'Humidity' THEN Humidity
+               WHEN 'Light' THEN Light WHEN 'CO2' THEN CO2 ELSE HumidityRatio END) AS x,
+         s.mean, s.scale
+  FROM d, scaler_params s WHERE d.date IS NOT NULL
+)
+SELECT day, feature, count(*) AS n, avg((x - mean) / scale) AS mean_z,
+       stddev_pop((x - mean) / scale) AS std_z
+FROM z WHERE isfinite(x) GROUP BY ALL
+"""
+
+FEATURE_CORRELATIONS_SQL = f"""
+WITH d AS (SELECT * FROM ({DISTINCT_READINGS_SQL})
+           WHERE isfinite(Temperature) AND isfinite(Humidity) AND isfinite(Light)
+             AND isfinite(CO2) AND isfinite(HumidityRatio))
+SELECT 'Temperature' AS feature_a, 'Humidity' AS feature_b, count(*) AS n, corr(Temperature, Humidity) AS r FROM d
+UNION ALL SELECT 'Temperature', 'Light', count(*), corr(Temperature, Light) FROM d
+UNION ALL SELECT 'Temperature', 'CO2', count(*), corr(Temperature, CO2) FROM d
+UNION ALL SELECT 'Temperature', 'HumidityRatio', count(*), corr(Temperature, HumidityRatio) FROM d
+UNION ALL SELECT 'Humidity', 'Light', count(*), corr(Humidity, Light) FROM d
+UNION ALL SELECT 'Humidity', 'CO2', count(*), corr(Humidity, CO2) FROM d
+UNION ALL SELECT 'Humidity', 'HumidityRatio', count(*), corr(Humidity, HumidityRatio) FROM d
+UNION ALL SELECT 'Light', 'CO2', count(*), corr(Light, CO2) FROM d
+UNION ALL SELECT 'Light', 'HumidityRatio', count(*), corr(Light, HumidityRatio) FROM d
+UNION ALL SELECT 'CO2', 'HumidityRatio', count(*), corr(CO2, HumidityRatio) FROM d
+"""
+
+DEDUPE_READINGS_SQL = """
+SELECT seq, any_value(date) AS date, any_value(room) AS room, any_value(Temperature) AS Temperature,
+       any_value(Humidity) AS Humidity, any_value(Light) AS Light, any_value(CO2) AS CO2,
+       any_value(HumidityRatio) AS HumidityRatio, any_value(Occupancy) AS Occupancy, count(*) AS copies
+FROM readings GROUP BY seq
+"""

@@ -160,3 +160,82 @@ def apply_python_model(spark: SparkSession, folder: str, model=None) -> DataFram
     return score_with_python(d, model, FEATURES, output="prediction", transformer=transformer).select(
         "seq", ROOM, "prediction"
     )
+
+
+# Reference SQL (DuckDB). The margin joins the scaler and the weights by feature
+# name; the tree is walked with a recursive CTE from node 0, comparing the value
+# rounded to float32 when the tree's metadata asks for it.
+_FEATURE_VALUE = """CASE {f} WHEN 'Temperature' THEN r.Temperature WHEN 'Humidity' THEN r.Humidity
+      WHEN 'Light' THEN r.Light WHEN 'CO2' THEN r.CO2 WHEN 'HumidityRatio' THEN r.HumidityRatio END"""
+
+SCORE_READINGS_SQL = f"""
+WITH RECURSIVE r AS (SELECT DISTINCT ON (seq) * FROM readings),
+ok AS (SELECT * FROM r WHERE isfinite(Temperature) AND isfinite(Humidity) AND isfinite(Light)
+                         AND isfinite(CO2) AND isfinite(HumidityRatio)),
+margin AS (
+  SELECT r.seq, any_value(i.weight) + sum(w.weight * (({_FEATURE_VALUE.format(f="s.feature")}) - s.mean) / s.scale) AS m
+  FROM ok r, scaler_params s, linear_weights w, (SELECT weight FROM linear_weights WHERE position = -1) i
+  WHERE w.feature = s.feature AND w.position >= 0
+  GROUP BY r.seq
+),
+f32 AS (SELECT coalesce(any_value(float32_inputs), false) AS f32 FROM model_meta WHERE model = 'tree'),
+walk(seq, node_id, next_id) AS (
+  SELECT seq, NULL::BIGINT, 0::BIGINT FROM ok
+  UNION ALL
+  SELECT w.seq, n.node_id,
+         CASE WHEN n.left_id IS NULL AND n.right_id IS NULL THEN NULL
+              WHEN (CASE WHEN (SELECT f32 FROM f32) THEN CAST(CAST(({_FEATURE_VALUE.format(f="n.feature")}) AS FLOAT) AS DOUBLE)
+                         ELSE ({_FEATURE_VALUE.format(f="n.feature")}) END) <= n.threshold
+              THEN n.left_id ELSE n.right_id END
+  FROM walk w JOIN tree_nodes n ON n.node_id = w.next_id JOIN ok r ON r.seq = w.seq
+),
+leaf AS (
+  SELECT w.seq, w.node_id AS tree_leaf, n.prediction AS tree_prediction
+  FROM walk w JOIN tree_nodes n ON n.node_id = w.node_id
+  WHERE w.next_id IS NULL OR w.next_id NOT IN (SELECT node_id FROM tree_nodes)
+)
+SELECT r.seq, r.room, m.m AS linear_margin,
+       CASE WHEN m.m IS NULL THEN NULL WHEN m.m > 0 THEN 1 ELSE 0 END::BIGINT AS linear_prediction,
+       l.tree_leaf::BIGINT AS tree_leaf, l.tree_prediction::BIGINT AS tree_prediction
+FROM r LEFT JOIN margin m ON m.seq = r.seq LEFT JOIN leaf l ON l.seq = r.seq
+"""
+
+STANDARDIZE_READINGS_SQL = """
+WITH r AS (SELECT DISTINCT ON (seq) * FROM readings),
+s AS (SELECT feature, mean, scale FROM scaler_params)
+SELECT seq,
+  CASE WHEN isfinite(Temperature) THEN (Temperature - (SELECT mean FROM s WHERE feature = 'Temperature')) / (SELECT scale FROM s WHERE feature = 'Temperature') END AS z_Temperature,
+  CASE WHEN isfinite(Humidity) THEN (Humidity - (SELECT mean FROM s WHERE feature = 'Humidity')) / (SELECT scale FROM s WHERE feature = 'Humidity') END AS z_Humidity,
+  CASE WHEN isfinite(Light) THEN (Light - (SELECT mean FROM s WHERE feature = 'Light')) / (SELECT scale FROM s WHERE feature = 'Light') END AS z_Light,
+  CASE WHEN isfinite(CO2) THEN (CO2 - (SELECT mean FROM s WHERE feature = 'CO2')) / (SELECT scale FROM s WHERE feature = 'CO2') END AS z_CO2,
+  CASE WHEN isfinite(HumidityRatio) THEN (HumidityRatio - (SELECT mean FROM s WHERE feature = 'HumidityRatio')) / (SELECT scale FROM s WHERE feature = 'HumidityRatio') END AS z_HumidityRatio
+FROM r
+"""
+
+CONFUSION_BY_MODEL_SQL = f"""
+WITH s AS ({SCORE_READINGS_SQL}),
+l AS (SELECT s.*, r.Occupancy FROM s JOIN (SELECT DISTINCT ON (seq) seq, Occupancy FROM readings) r USING (seq)
+      WHERE r.Occupancy IN (0, 1) AND s.linear_prediction IS NOT NULL),
+g AS (SELECT m.model, lab.label, p.prediction FROM (VALUES ('linear'), ('tree')) m(model),
+        (VALUES (0), (1)) lab(label), (VALUES (0), (1)) p(prediction))
+SELECT g.model, CAST(g.label AS INTEGER) AS label, CAST(g.prediction AS BIGINT) AS prediction,
+  (SELECT count(*) FROM l WHERE l.Occupancy = g.label AND
+     (CASE g.model WHEN 'linear' THEN l.linear_prediction ELSE l.tree_prediction END) = g.prediction) AS rows
+FROM g
+"""
+
+MODEL_DISAGREEMENT_BY_ROOM_SQL = f"""
+WITH s AS ({SCORE_READINGS_SQL})
+SELECT room, count(*) AS readings, count(linear_prediction) AS scored,
+       count(*) FILTER (WHERE linear_prediction <> tree_prediction) AS disagree,
+       CASE WHEN count(linear_prediction) > 0
+            THEN count(*) FILTER (WHERE linear_prediction <> tree_prediction) / count(linear_prediction) END AS share
+FROM s GROUP BY room
+"""
+
+SUSPECT_LABELS_SQL = f"""
+WITH s AS ({SCORE_READINGS_SQL})
+SELECT s.seq, s.room, r.date, r.Occupancy, s.linear_prediction AS prediction
+FROM s JOIN (SELECT DISTINCT ON (seq) * FROM readings) r USING (seq)
+WHERE r.Occupancy IN (0, 1) AND s.linear_prediction = s.tree_prediction AND s.linear_prediction <> r.Occupancy
+"""
