@@ -113,19 +113,24 @@ def parse_point_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> Dat
         return F.when(ok, F.col(f"_p.{path}"))
 
     time_text = read("time")
-    return staged.select(
-        "kafka_partition",
-        "kafka_offset",
-        *keep,
-        "empty",
-        "malformed",
+    out = [
+        F.col("kafka_partition"),
+        F.col("kafka_offset"),
+        *[F.col(k) for k in keep],
+        F.col("empty"),
+        F.col("malformed"),
         read("measurement").alias("measurement"),
         read(f"tags.{ROOM}").alias(ROOM),
         read(f"tags.{LABEL}").alias("occupancy"),
         *[read(f"fields.{f}").alias(f) for f in FEATURES],
         time_text.alias("time"),
         parse_instant(time_text).alias("time_ts"),
-    )
+    ]
+    # The parsed row leaves through a one-element ``inline`` (a Generate node).
+    # A later filter on these columns (say, verdict = 'valid') then stays above
+    # the parse; pushed below a plain projection it would inline ``from_json``
+    # and the checks once per column it reads.
+    return staged.select(F.inline(F.array(F.struct(*out))))
 
 
 def verdict(parsed_cols: dict[str, Column] | None = None) -> Column:
