@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def table_path(folder: str, name: str) -> str:
@@ -14,15 +15,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_stream_table(
+    spark: SparkSession,
+    folder: str,
+    name: str | None,
+    max_files_per_trigger: int | None = None,
+    schema: StructType | None = None,
+) -> DataFrame:
     """The files of table ``name`` in ``folder`` read as a stream.
 
     A file stream source needs a directory, so the folder is listed with a name
     filter; every file that later appears under that name pattern
-    (``<name>.parquet``, ``<name>-*.parquet``) arrives as new input.
+    (``<name>.parquet``, ``<name>-*.parquet``; any Parquet file when ``name`` is
+    ``None``) arrives as new input. The schema
+    is declared (or taken from the table when not given), never inferred per file.
     """
-    schema = spark.read.parquet(table_path(folder, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    if schema is None:
+        schema = spark.read.parquet(table_path(folder, name)).schema
+    pattern = f"{name}*.parquet" if name else "*.parquet"
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

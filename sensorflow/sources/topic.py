@@ -39,13 +39,14 @@ def read_topic_stream(
     spark: SparkSession,
     kafka_options: Mapping[str, str] | None = None,
     folder: str | None = None,
-    table: str = "messages",
+    table: str | None = "messages",
     starting_offsets: Mapping[int, int] | str = "earliest",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """The topic as an unbounded stream, from Kafka or from a folder of Parquet files.
 
-    ``starting_offsets`` is ``"earliest"``, ``"latest"`` or a map from partition
+    With a folder, ``table`` names the topic files (``None``: every Parquet
+    file, as :func:`publish` writes them). ``starting_offsets`` is ``"earliest"``, ``"latest"`` or a map from partition
     to the first offset to read. With a folder transport, a map filters rows
     below the start offsets of their partition.
     """
@@ -62,7 +63,7 @@ def read_topic_stream(
         return from_kafka_columns(reader.load())
     if folder is None:
         raise ValueError("give kafka_options or a folder of topic files")
-    df = read_stream_table(spark, folder, table, max_files_per_trigger)
+    df = read_stream_table(spark, folder, table, max_files_per_trigger, schema=MESSAGES_SCHEMA)
     if not isinstance(starting_offsets, str) and starting_offsets:
         cond = F.lit(False)
         for p, o in starting_offsets.items():

@@ -60,15 +60,20 @@ SCORED_SCHEMA = T.StructType(
 
 @dataclass(frozen=True)
 class StreamPaths:
-    """Where a streaming job keeps its output and checkpoints."""
+    """Where a streaming job keeps its outputs and checkpoints.
+
+    Outputs go to ``<root>/<name>`` and checkpoints to ``<checkpoints>/<name>``
+    (``<root>/_checkpoints`` unless given).
+    """
 
     root: str
+    checkpoints: str | None = None
 
     def output(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def checkpoint(self, name: str) -> str:
-        return f"{self.root}/_checkpoints/{name}"
+        return f"{self.checkpoints or self.root + '/_checkpoints'}/{name}"
 
 
 def judged_stream(messages: DataFrame, models: OccupancyModels) -> DataFrame:
