@@ -7,7 +7,7 @@ collapsed on the map side before the shuffle and never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -42,3 +42,51 @@ def dedupe_messages(messages: DataFrame) -> DataFrame:
             "copies",
         )
     )
+
+
+def value_key(value):
+    """A fixed-size key for message bytes: SHA-256 and length (no decoding).
+
+    Grouping by the key instead of the bytes keeps long values out of shuffles;
+    equal keys mean equal bytes short of a SHA-256 collision.
+    """
+    return F.when(value.isNotNull(), F.concat_ws(":", F.sha2(value, 256), F.length(value).cast("string")))
+
+
+def dedupe_within(messages: DataFrame, minutes: float = 10.0) -> DataFrame:
+    """Messages kept when copies within ``minutes`` of broker time are dropped.
+
+    Broker order is (broker_time, kafka_partition, kafka_offset). A message is
+    dropped when the previous message in broker order with the same non-null
+    value bytes has a broker_time at most ``minutes`` before its own (kept or
+    not). Null values are kept.
+
+    Only the immediately previous copy matters, and it can lie only in the same
+    ``minutes``-wide time bucket or the one before. So the window runs per
+    (value, bucket), and each bucket's first row looks up the previous bucket's
+    last copy in a per-bucket summary: a hot value never lands whole in one task.
+    """
+    width = int(minutes * 60 * 1_000_000)
+    t = F.unix_micros("broker_time")
+    order = F.struct("broker_time", "kafka_partition", "kafka_offset")
+    msgs = messages.select(
+        "kafka_partition",
+        "kafka_offset",
+        "broker_time",
+        value_key(F.col("value")).alias("_k"),
+        F.floor(t / width).alias("_b"),
+    )
+    nulls = msgs.where(F.col("_k").isNull()).select("kafka_partition", "kafka_offset", "broker_time")
+    vals = msgs.where(F.col("_k").isNotNull())
+    last = vals.groupBy("_k", "_b").agg(F.max(order).alias("_last")).select(
+        "_k", (F.col("_b") + 1).alias("_b"), F.col("_last.broker_time").alias("_prev_bucket")
+    )
+    w = Window.partitionBy("_k", "_b").orderBy("broker_time", "kafka_partition", "kafka_offset")
+    judged = (
+        vals.withColumn("_prev", F.lag("broker_time").over(w))
+        .join(last, ["_k", "_b"], "left")
+        .withColumn("_prev", F.coalesce("_prev", "_prev_bucket"))
+    )
+    limit = F.col("broker_time") - F.make_dt_interval(secs=F.lit(minutes * 60.0))
+    kept = judged.where(F.col("_prev").isNull() | (F.col("_prev") < limit))
+    return kept.select("kafka_partition", "kafka_offset", "broker_time").unionByName(nulls)

@@ -56,3 +56,31 @@ def stream_latest_room_state(spark: SparkSession, folder: str) -> DataFrame:
 def stream_confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
     counts = _aggregate(spark, folder, "stream_confusion_counts", jobs.confusion_stream)
     return jobs.complete_confusion(spark, counts)
+
+
+def stream_dedupe_messages(spark: SparkSession, folder: str, minutes: float = 10.0) -> DataFrame:
+    """Messages kept by the streaming ten-minute dedupe, as committed by its file sink."""
+    from sensorflow.streaming.stateful import dedupe_stream
+
+    use_utc(spark)
+    stream = read_topic_stream(spark, folder=folder)
+    paths = jobs.StreamPaths(work_dir(spark, "stream_dedupe_messages"))
+    jobs.await_all([jobs.start_append(dedupe_stream(stream, minutes), paths, "kept")])
+    return spark.read.schema(
+        "kafka_partition int, kafka_offset bigint, broker_time timestamp"
+    ).parquet(paths.output("kept"))
+
+
+def stream_csv_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Upload lines read as a stream into typed readings; rejected lines are quarantined."""
+    from sensorflow.functions.schema import CSV_LINES_SCHEMA
+    from sensorflow.sources.tables import read_stream_table
+
+    use_utc(spark)
+    lines = read_stream_table(spark, folder, "csv_lines", schema=CSV_LINES_SCHEMA)
+    paths = jobs.StreamPaths(work_dir(spark, "stream_csv_uploads"))
+    accepted, rejected = jobs.upload_streams(lines)
+    jobs.await_all(
+        [jobs.start_append(accepted, paths, "readings"), jobs.start_append(rejected, paths, "quarantine")]
+    )
+    return spark.read.schema(accepted.schema).parquet(paths.output("readings"))

@@ -246,3 +246,38 @@ def await_all(queries) -> None:
         if q.exception() is not None:
             raise q.exception()
 
+
+
+def start_append(df: DataFrame, paths: StreamPaths, name: str, available_now: bool = True,
+                 interval: str = "30 seconds", partition_by: tuple[str, ...] = ()):
+    """An append-mode file sink with its own checkpoint (exactly-once output)."""
+    writer = (
+        df.writeStream.format("parquet")
+        .option("path", paths.output(name))
+        .option("checkpointLocation", paths.checkpoint(name))
+        .outputMode("append")
+    )
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    return _trigger(writer, available_now, interval).start()
+
+
+def upload_streams(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted readings and rejected lines from a stream of CSV upload lines."""
+    from sensorflow.sources import csv_uploads as cu
+    from sensorflow.streaming.stateful import resolve_upload_shapes
+
+    cleaned = cu.clean_lines(lines).select(
+        "file_id", "line_no", "text", F.size(cu.line_cells(F.col("text"))).alias("width")
+    )
+    shaped = resolve_upload_shapes(cleaned)
+    header = cu.line_cells(F.col("header_text"))
+    return cu.type_lines(
+        shaped.select(
+            "file_id",
+            "line_no",
+            "text",
+            header.alias("header"),
+            cu.shape_of(header, F.col("first_width")).alias("shape"),
+        )
+    )

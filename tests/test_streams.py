@@ -89,3 +89,68 @@ def test_monitor_streams_equal_batch(spark, scratch, sf001):
     for name, (build, key) in builders.items():
         want = build(batch_judged).toPandas()
         assert_same(spark.read.parquet(paths.output(name)), want, key)
+
+
+def brute_force_dedupe(rows, minutes=10.0):
+    """Kept (partition, offset) under the ten-minute rule, by sorting in plain Python."""
+    order = sorted(rows, key=lambda r: (r["broker_time"], r["kafka_partition"], r["kafka_offset"]))
+    last = {}
+    kept = set()
+    for r in order:
+        v = r["value"]
+        if v is None:
+            kept.add((r["kafka_partition"], r["kafka_offset"]))
+            continue
+        prev = last.get(v)
+        if prev is None or (r["broker_time"] - prev).total_seconds() > minutes * 60:
+            kept.add((r["kafka_partition"], r["kafka_offset"]))
+        last[v] = r["broker_time"]
+    return kept
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_dedupe_within_ten_minutes(spark, scratch, folder_name):
+    from sensorflow.operators.dedupe import dedupe_within
+    from sensorflow.streaming.stateful import dedupe_stream
+
+    folder = f"{os.environ['TEST_DATA_DIR']}/{folder_name}"
+    rows = pq.read_table(f"{folder}/messages.parquet").to_pylist()
+    want = brute_force_dedupe(rows)
+    batch = {(r[0], r[1]) for r in dedupe_within(spark.read.parquet(f"{folder}/messages.parquet")).collect()}
+    assert batch == want
+    topic = f"{scratch}/topic"
+    _split_topic(folder, topic, 1)
+    paths = jobs.StreamPaths(f"{scratch}/out")
+    stream = read_topic_stream(spark, folder=topic)
+    jobs.await_all([jobs.start_append(dedupe_stream(stream), paths, "kept")])
+    got = {(r[0], r[1]) for r in spark.read.parquet(paths.output("kept")).collect()}
+    assert got == want
+
+
+def test_csv_stream_equals_batch_whatever_the_arrival_order(spark, scratch, sf001):
+    import random
+
+    import pyarrow as pa
+
+    from sensorflow.plans.uploads import load_readings_csv
+    from sensorflow.sources.tables import read_stream_table
+    from sensorflow.functions.schema import CSV_LINES_SCHEMA
+
+    table = pq.read_table(f"{sf001}/csv_lines.parquet")
+    rows = table.to_pylist()
+    random.Random(7).shuffle(rows)
+    # Headers last, so every file's data lines wait for their header.
+    rows.sort(key=lambda r: r["line_no"] == 1)
+    folder = f"{scratch}/uploads"
+    os.makedirs(folder)
+    parts = 4
+    for i in range(parts):
+        chunk = rows[i * len(rows) // parts : (i + 1) * len(rows) // parts]
+        pq.write_table(pa.Table.from_pylist(chunk, schema=table.schema), f"{folder}/csv_lines-{i}.parquet")
+    lines = read_stream_table(spark, folder, "csv_lines", max_files_per_trigger=1, schema=CSV_LINES_SCHEMA)
+    accepted, rejected = jobs.upload_streams(lines)
+    paths = jobs.StreamPaths(f"{scratch}/out")
+    jobs.await_all([jobs.start_append(accepted, paths, "readings"), jobs.start_append(rejected, paths, "bad")])
+    got = spark.read.schema(accepted.schema).parquet(paths.output("readings"))
+    want = load_readings_csv(spark, sf001).toPandas()
+    assert_same(got, want, ["file_id", "line_no"])
