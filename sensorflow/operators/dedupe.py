@@ -11,9 +11,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def distinct_readings(readings: DataFrame) -> DataFrame:
-    """One row per ``seq``. Rows sharing a seq are full copies, so any one will do."""
-    return readings.dropDuplicates(["seq"])
+def distinct_readings(readings: DataFrame, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
+    """One row per ``seq`` with ``seq`` and the given columns (all columns when ``None``).
+
+    Rows sharing a seq are full copies, so ``distinct()`` over the seq and the
+    columns a job reads is the same as one row per seq; it runs as a hash
+    aggregation on the map and reduce side and lets the scan read only those
+    columns. (Keeping arbitrary columns per key with ``dropDuplicates`` would
+    fall back to a sort-based aggregation as soon as one is a string.)
+    """
+    cols = list(readings.columns) if columns is None else ["seq", *[c for c in columns if c != "seq"]]
+    return readings.select(*cols).distinct()
 
 
 def dedupe_readings(readings: DataFrame) -> DataFrame:

@@ -82,7 +82,9 @@ def reading_verdict() -> Column:
 
 def validate_readings(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """One verdict per reading; non-valid readings go to ``quarantine`` when given."""
-    judged = distinct_readings(readings(spark, folder)).withColumn("verdict", reading_verdict())
+    judged = distinct_readings(readings(spark, folder), [*FEATURES, LABEL, "date"]).withColumn(
+        "verdict", reading_verdict()
+    )
     if quarantine:
         judged.where(F.col("verdict") != "valid").write.mode("overwrite").parquet(quarantine)
     return judged.select("seq", "verdict")
@@ -93,7 +95,7 @@ def readings_quality_by_room(spark: SparkSession, folder: str) -> DataFrame:
 
     One aggregation per room, then an unpivot of the small aggregate.
     """
-    d = distinct_readings(readings(spark, folder))
+    d = distinct_readings(readings(spark, folder), [ROOM, "date", *FEATURES, LABEL])
     aggs = [F.count(F.lit(1)).alias("readings")]
     cols = ["date", *FEATURES, LABEL]
     for c in cols:
@@ -118,7 +120,7 @@ def readings_quality_by_room(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_balance_by_room(spark: SparkSession, folder: str) -> DataFrame:
-    d = distinct_readings(readings(spark, folder))
+    d = distinct_readings(readings(spark, folder), [ROOM, LABEL])
     labelled = F.sum(F.col(LABEL).isin(0, 1).cast("long"))
     occupied = F.sum((F.col(LABEL) == 1).cast("long"))
     g = d.groupBy(ROOM).agg(
@@ -132,7 +134,7 @@ def label_balance_by_room(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def room_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
-    d = distinct_readings(readings(spark, folder)).where(F.col("date").isNotNull())
+    d = distinct_readings(readings(spark, folder), [ROOM, "date", *FEATURES, LABEL]).where(F.col("date").isNotNull())
     return d.groupBy(ROOM, utc_day(F.col("date")).alias("day")).agg(
         F.count(F.lit(1)).alias("readings"),
         *[F.avg(finite_or_null(F.col(f))).alias(f"mean_{f}") for f in FEATURES],
@@ -142,7 +144,7 @@ def room_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def occupancy_rate_by_hour(spark: SparkSession, folder: str) -> DataFrame:
-    d = distinct_readings(readings(spark, folder)).where(
+    d = distinct_readings(readings(spark, folder), ["date", LABEL]).where(
         F.col("date").isNotNull() & F.col(LABEL).isin(0, 1)
     )
     g = d.groupBy(
@@ -157,7 +159,7 @@ def occupancy_rate_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson r for the ten feature pairs, in one aggregation over usable readings."""
-    d = distinct_readings(readings(spark, folder)).where(all_finite([F.col(f) for f in FEATURES]))
+    d = distinct_readings(readings(spark, folder), FEATURES).where(all_finite([F.col(f) for f in FEATURES]))
     pairs = [(a, b) for i, a in enumerate(FEATURES) for b in FEATURES[i + 1 :]]
     agg = d.agg(
         F.count(F.lit(1)).alias("n"),
@@ -178,7 +180,7 @@ def feature_correlations(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_feature_quantiles(spark: SparkSession, folder: str, quantiles=QUANTILES) -> DataFrame:
     """Approximate quantiles per feature; n (the finite values counted) is exact."""
-    d = distinct_readings(readings(spark, folder))
+    d = distinct_readings(readings(spark, folder), FEATURES)
     qs = list(quantiles)
     aggs = []
     for f in FEATURES:
@@ -200,7 +202,7 @@ def approx_feature_quantiles(spark: SparkSession, folder: str, quantiles=QUANTIL
 
 
 def approx_percentiles_by_room(spark: SparkSession, folder: str) -> DataFrame:
-    d = distinct_readings(readings(spark, folder)).where(F.col("date").isNotNull())
+    d = distinct_readings(readings(spark, folder), [ROOM, "date", "CO2", "Temperature"]).where(F.col("date").isNotNull())
     co2 = finite_or_null(F.col("CO2"))
     temp = finite_or_null(F.col("Temperature"))
     g = d.groupBy(ROOM, utc_day(F.col("date")).alias("day")).agg(
@@ -247,7 +249,7 @@ def out_of_order_readings(
     """Readings recorded more than ``behind_hours`` before the latest earlier-exported reading
     of the same room. The running max over export order is bucketed by seq range."""
     d = (
-        distinct_readings(readings(spark, folder))
+        distinct_readings(readings(spark, folder), [ROOM, "date"])
         .where(F.col("date").isNotNull())
         .select("seq", ROOM, "date")
     )
@@ -271,7 +273,7 @@ def room_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     Readings are first counted per raw room text; the Unicode normalisation (a
     small vectorised helper) then runs only on the distinct room texts.
     """
-    per_room = distinct_readings(readings(spark, folder)).groupBy(ROOM).agg(
+    per_room = distinct_readings(readings(spark, folder), [ROOM]).groupBy(ROOM).agg(
         F.count(F.lit(1)).alias("readings")
     )
     normal = per_room.withColumn("normal", _normal_room(F.col(ROOM)))
@@ -284,7 +286,7 @@ def room_name_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def readings_to_points(spark: SparkSession, folder: str, measurement: str = DEFAULT_MEASUREMENT) -> DataFrame:
-    return shape_points(distinct_readings(readings(spark, folder)), measurement)
+    return shape_points(distinct_readings(readings(spark, folder), [ROOM, LABEL, "date", *FEATURES]), measurement)
 
 
 def publish_frame(df: DataFrame, measurement: str = DEFAULT_MEASUREMENT, room: Column | None = None) -> DataFrame:
@@ -312,7 +314,7 @@ def publish_readings(spark: SparkSession, folder: str, measurement: str = DEFAUL
 def feature_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Daily count, mean and spread of standardised values per feature."""
     models = stored_models(spark, folder)
-    d = distinct_readings(readings(spark, folder)).where(F.col("date").isNotNull())
+    d = distinct_readings(readings(spark, folder), ["date", *FEATURES]).where(F.col("date").isNotNull())
     z = d.select(
         utc_day(F.col("date")).alias("day"),
         _stack(

@@ -22,7 +22,7 @@ from sensorflow.plans.readings import readings, stored_models
 
 def score_distinct_readings(spark: SparkSession, folder: str, keep: list[str]) -> DataFrame:
     models = stored_models(spark, folder)
-    d = distinct_readings(readings(spark, folder))
+    d = distinct_readings(readings(spark, folder), [*keep, *FEATURES])
     return score(d, models, keep=keep)
 
 
@@ -33,7 +33,7 @@ def score_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def standardize_readings(spark: SparkSession, folder: str) -> DataFrame:
     models = stored_models(spark, folder)
-    return standardize(distinct_readings(readings(spark, folder)), models, keep=["seq"])
+    return standardize(distinct_readings(readings(spark, folder), FEATURES), models, keep=["seq"])
 
 
 def _all_combinations(spark: SparkSession) -> DataFrame:
@@ -156,7 +156,7 @@ def apply_python_model(spark: SparkSession, folder: str, model=None) -> DataFram
         transformer = model
     else:
         transformer = model if hasattr(model, "transform") else None
-    d = distinct_readings(readings(spark, folder)).select("seq", ROOM, *FEATURES)
+    d = distinct_readings(readings(spark, folder), [ROOM, *FEATURES])
     return score_with_python(d, model, FEATURES, output="prediction", transformer=transformer).select(
         "seq", ROOM, "prediction"
     )
