@@ -134,3 +134,24 @@ def test_top_rooms_and_error_days(spark, sf001):
     assert got == [(i + 1, r.room, r["count"]) for i, (_, r) in enumerate(counts.iterrows())]
     total = sum(r["messages"] for r in msg.message_errors_by_day(spark, sf001).collect())
     assert total == spark.read.parquet(f"{sf001}/messages.parquet").count()
+
+
+def test_room_percentiles_within_rank_tolerance(spark, sf001):
+    raw = pq.read_table(f"{sf001}/readings.parquet").to_pandas().drop_duplicates("seq")
+    raw = raw[raw["date"].notna()]
+    raw["day"] = raw["date"].dt.tz_convert("UTC").dt.date
+    groups = {k: g for k, g in raw.groupby(["room", "day"])}
+    got = rd.approx_percentiles_by_room(spark, sf001).collect()
+    assert len(got) == len(groups)
+    for r in got:
+        g = groups[(r["room"], r["day"])]
+        assert r["readings"] == len(g)
+        for col, name in (("CO2", "co2"), ("Temperature", "temperature")):
+            vals = np.sort(g[col].to_numpy(float))
+            vals = vals[np.isfinite(vals)]
+            for q in (0.5, 0.95):
+                v = r[f"{name}_p{int(q * 100)}"]
+                if len(vals) == 0:
+                    assert v is None
+                else:
+                    assert _rank_ok(vals, q, v, len(vals)), (r["room"], r["day"], col, q)

@@ -146,3 +146,27 @@ def test_rescore_flags_changes(spark, sf001):
                              | ~F.col("tree_prediction").eqNullSafe(F.col("old_t")))
     )
     assert bad.count() == 0
+
+
+def test_point_store_keeps_odd_names_byte_for_byte(spark, odd, scratch):
+    from sensorflow.plans.store import FLAT_COLUMNS
+
+    got = st.write_point_store(spark, odd, store=f"{scratch}/store")
+    want = ps.flat_store_rows(spark.read.parquet(f"{odd}/point_writes.parquet")).select(*FLAT_COLUMNS)
+    assert_same(got, want.toPandas(), ["write_id"])
+
+
+def test_publish_csv_uploads(spark, sf001):
+    from sensorflow.plans import uploads as up
+
+    accepted = up.load_readings_csv(spark, sf001).where("date IS NOT NULL")
+    got = {(r["file_id"], r["line_no"]): r for r in up.publish_csv_uploads(spark, sf001).collect()}
+    assert len(got) == accepted.count()
+    paths = {r["file_id"]: r["path"] for r in pq.read_table(f"{sf001}/csv_lines.parquet").to_pylist()}
+    for a in accepted.collect():
+        g = got[(a["file_id"], a["line_no"])]
+        doc = json.loads(g["value"])
+        assert doc["tags"]["room"] == paths[a["file_id"]].split("uploads/")[1].split("/")[0]
+        assert doc["time"] == g["time"] == a["date"].strftime("%Y-%m-%dT%H:%M:%SZ")
+        for f in FEATURES:
+            assert doc["fields"].get(f) == a[f]
