@@ -239,3 +239,28 @@ SELECT s.seq, s.room, r.date, r.Occupancy, s.linear_prediction AS prediction
 FROM s JOIN (SELECT DISTINCT ON (seq) * FROM readings) r USING (seq)
 WHERE r.Occupancy IN (0, 1) AND s.linear_prediction = s.tree_prediction AND s.linear_prediction <> r.Occupancy
 """
+
+
+def score_points(spark: SparkSession, folder: str, measurement: str = "occupancy") -> DataFrame:
+    """Readings shaped into points and scored by the two-stage pipeline.
+
+    The linear stage and the tree stage are ML ``Transformer``s chained in a
+    ``PipelineModel``; each adds its prediction to the point's ``fields``
+    struct, as the scoring service does for messages. The result is flattened
+    to one row per distinct reading.
+    """
+    from sensorflow.functions.points import readings_to_points as shape_points
+    from sensorflow.operators.scoring import scoring_pipeline
+
+    models = stored_models(spark, folder)
+    points = shape_points(distinct_readings(readings(spark, folder), [ROOM, LABEL, "date", *FEATURES]), measurement)
+    scored = scoring_pipeline(models).transform(points)
+    return scored.select(
+        "seq",
+        "measurement",
+        F.col(f"tags.{ROOM}").alias(ROOM),
+        F.col(f"tags.{LABEL}").alias("occupancy"),
+        "time",
+        F.col("fields.linear_prediction").alias("linear_prediction"),
+        F.col("fields.tree_prediction").alias("tree_prediction"),
+    )

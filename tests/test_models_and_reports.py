@@ -155,3 +155,13 @@ def test_room_percentiles_within_rank_tolerance(spark, sf001):
                     assert v is None
                 else:
                     assert _rank_ok(vals, q, v, len(vals)), (r["room"], r["day"], col, q)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_pipeline_scoring_of_points_equals_native_scores(spark, folder_name):
+    folder = f"{os.environ['TEST_DATA_DIR']}/{folder_name}"
+    native = {r["seq"]: (r["linear_prediction"], r["tree_prediction"]) for r in sc.score_readings(spark, folder).collect()}
+    got = sc.score_points(spark, folder).collect()
+    assert len(got) == len(native)
+    for r in got:
+        assert (r["linear_prediction"], r["tree_prediction"]) == native[r["seq"]]
