@@ -170,3 +170,26 @@ def test_publish_csv_uploads(spark, sf001):
         assert doc["time"] == g["time"] == a["date"].strftime("%Y-%m-%dT%H:%M:%SZ")
         for f in FEATURES:
             assert doc["fields"].get(f) == a[f]
+
+
+def test_upsert_equals_one_merge_with_full_order(spark, odd):
+    from sensorflow.plans.readings import stored_models
+
+    models = stored_models(spark, odd)
+    points, _ = st.scored_message_points(spark.read.parquet(f"{odd}/messages.parquet"), models)
+    writes = spark.read.parquet(f"{odd}/point_writes.parquet")
+    order = "struct<src:int,write_id:bigint,broker_time:timestamp,kafka_partition:int,kafka_offset:bigint>"
+    stored = ps.flatten_writes(
+        writes,
+        F.struct(F.lit(0).alias("src"), F.col("write_id"), F.lit(None).cast("timestamp").alias("broker_time"),
+                 F.lit(None).cast("int").alias("kafka_partition"), F.lit(None).cast("bigint").alias("kafka_offset")).cast(order),
+    )
+    new = points.select(
+        *ps.IDENTITY, *FEATURES, "linear_prediction", "tree_prediction",
+        F.struct(F.lit(1).alias("src"), F.lit(None).cast("bigint").alias("write_id"), "broker_time",
+                 "kafka_partition", "kafka_offset").cast(order).alias("_order"),
+        F.lit(None).cast("bigint").alias("write_id"),
+    )
+    want = ps.merge_flat_points(stored.unionByName(new), with_counts=False).select(
+        *ps.IDENTITY, *FEATURES, "linear_prediction", "tree_prediction")
+    assert_same(st.upsert(writes, points), want.toPandas(), list(ps.IDENTITY))
