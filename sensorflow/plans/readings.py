@@ -29,8 +29,11 @@ from sensorflow.operators.dedupe import distinct_readings
 from sensorflow.operators.models import OccupancyModels, read_model_tables, models_from_tables
 from sensorflow.operators.sequences import consecutive_pairs, max_before
 from sensorflow.session import use_utc, work_dir
+from sensorflow.sources.topic import publish
 from sensorflow.sources.tables import read_table
 
+# Topic name messages are published to unless a job is told otherwise.
+DEFAULT_TOPIC = "room-sensor-points"
 QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 # Relative accuracy of approximate percentiles: 1/10000 of the rows in rank.
 PERCENTILE_ACCURACY = 10000
@@ -81,12 +84,14 @@ def reading_verdict() -> Column:
 
 
 def validate_readings(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
-    """One verdict per reading; non-valid readings go to ``quarantine`` when given."""
+    """One verdict per reading; non-valid readings, with their verdict, are quarantined
+    (in a fresh folder under the checkpoint root unless ``quarantine`` names one)."""
     judged = distinct_readings(readings(spark, folder), [*FEATURES, LABEL, "date"]).withColumn(
         "verdict", reading_verdict()
     )
-    if quarantine:
-        judged.where(F.col("verdict") != "valid").write.mode("overwrite").parquet(quarantine)
+    judged.where(F.col("verdict") != "valid").write.mode("overwrite").parquet(
+        quarantine or work_dir(spark, "readings_quarantine")
+    )
     return judged.select("seq", "verdict")
 
 
@@ -306,9 +311,30 @@ def publish_frame(df: DataFrame, measurement: str = DEFAULT_MEASUREMENT, room: C
     )
 
 
-def publish_readings(spark: SparkSession, folder: str, measurement: str = DEFAULT_MEASUREMENT) -> DataFrame:
-    """One point message per readings row with a date; repeated rows are published again."""
-    return publish_frame(readings(spark, folder), measurement).select("seq", "time", "value")
+def publish_readings(
+    spark: SparkSession,
+    folder: str,
+    measurement: str = DEFAULT_MEASUREMENT,
+    topic: str = DEFAULT_TOPIC,
+    kafka_options: dict | None = None,
+    topic_folder: str | None = None,
+) -> DataFrame:
+    """One point message per readings row with a date; repeated rows are published again.
+
+    The messages are appended to the topic, keyed by room so that one room's
+    points stay in order within a partition: to Kafka when ``kafka_options``
+    are given, else to ``topic_folder`` (a fresh folder under the checkpoint
+    root by default). A failed send fails the job.
+    """
+    frame = publish_frame(readings(spark, folder), measurement)
+    publish(
+        frame,
+        topic,
+        kafka_options=kafka_options,
+        folder=None if kafka_options else (topic_folder or work_dir(spark, "published_readings")),
+        key=ROOM,
+    )
+    return frame.select("seq", "time", "value")
 
 
 def feature_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:

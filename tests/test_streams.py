@@ -154,3 +154,29 @@ def test_csv_stream_equals_batch_whatever_the_arrival_order(spark, scratch, sf00
     got = spark.read.schema(accepted.schema).parquet(paths.output("readings"))
     want = load_readings_csv(spark, sf001).toPandas()
     assert_same(got, want, ["file_id", "line_no"])
+
+
+def test_publish_then_stream_score_equals_batch_scores(spark, scratch, sf001):
+    from collections import Counter
+
+    from sensorflow.plans import readings as rd
+    from sensorflow.plans import scoring as sc
+
+    topic = f"{scratch}/topic"
+    published = rd.publish_readings(spark, sf001, topic_folder=topic)
+    assert spark.read.parquet(topic).count() == published.count()
+    models = load_models(spark, sf001)
+    paths = jobs.StreamPaths(f"{scratch}/out")
+    stream = read_topic_stream(spark, folder=topic, table=None)
+    jobs.await_all(jobs.start_scoring(stream, models, paths))
+    got = Counter(
+        (r["room"], r["time"], r["linear_prediction"], r["tree_prediction"])
+        for r in jobs.read_scored(spark, paths).collect()
+    )
+    readings = spark.read.parquet(f"{sf001}/readings.parquet").where("date IS NOT NULL")
+    scores = sc.score_readings(spark, sf001).select("seq", "linear_prediction", "tree_prediction")
+    joined = readings.join(scores, "seq").where("linear_prediction IS NOT NULL").select(
+        "room", F.date_trunc("second", "date").alias("time"), "linear_prediction", "tree_prediction"
+    )
+    want = Counter(tuple(r) for r in joined.collect())
+    assert got == want
