@@ -34,27 +34,31 @@ def score_message_stream(
     return jobs.read_scored(spark, paths)
 
 
-def _aggregate(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
+def _aggregate(spark: SparkSession, folder: str, name: str, build, keys: list[str]) -> DataFrame:
     models, stream, paths = _setup(spark, folder, name)
     judged = jobs.judged_stream(stream, models)
     jobs.await_all([jobs.start_aggregate(build(judged), paths, name)])
-    return spark.read.parquet(paths.output(name))
+    return jobs.read_latest(spark, paths, name, keys)
 
 
 def stream_quarantine_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return _aggregate(spark, folder, "stream_quarantine_counts", jobs.quarantine_counts)
+    return _aggregate(spark, folder, "stream_quarantine_counts", jobs.quarantine_counts, ["verdict"])
 
 
 def room_occupancy_windows(spark: SparkSession, folder: str) -> DataFrame:
-    return _aggregate(spark, folder, "room_occupancy_windows", jobs.occupancy_windows)
+    return _aggregate(
+        spark, folder, "room_occupancy_windows", jobs.occupancy_windows, ["measurement", "room", "window_start"]
+    )
 
 
 def stream_latest_room_state(spark: SparkSession, folder: str) -> DataFrame:
-    return _aggregate(spark, folder, "stream_latest_room_state", jobs.latest_room_state)
+    return _aggregate(spark, folder, "stream_latest_room_state", jobs.latest_room_state, ["measurement", "room"])
 
 
 def stream_confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
-    counts = _aggregate(spark, folder, "stream_confusion_counts", jobs.confusion_stream)
+    counts = _aggregate(
+        spark, folder, "stream_confusion_counts", jobs.confusion_stream, ["model", "label", "prediction"]
+    )
     return jobs.complete_confusion(spark, counts)
 
 

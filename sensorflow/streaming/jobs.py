@@ -9,7 +9,7 @@ from the committed offsets without losing or repeating a row.
 
 The monitoring streams keep running aggregates (per verdict, per room window,
 per room, per model and label) in Spark's state store and write the complete
-current result after each micro-batch, replacing the previous one.
+changed rows after each micro-batch, one folder per batch id.
 
 Every job here runs with ``trigger(availableNow=True)`` by default: it consumes
 what is on the topic in bounded micro-batches and stops, which is how a
@@ -146,9 +146,10 @@ def read_scored(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return spark.read.schema(SCORED_SCHEMA).parquet(paths.output("points")).select(*SCORED_COLUMNS)
 
 
-def _replace_each_batch(path: str):
+def _write_changes(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        # One folder per micro-batch: a retried batch overwrites its own folder only.
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     return write
 
@@ -156,16 +157,33 @@ def _replace_each_batch(path: str):
 def start_aggregate(
     agg: DataFrame, paths: StreamPaths, name: str, available_now: bool = True, interval: str = "30 seconds"
 ):
-    """Run a streaming aggregate in complete mode; each batch replaces the stored result."""
+    """Run a streaming aggregate in update mode, writing each batch's changed rows.
+
+    Only the keys whose aggregate changed in a micro-batch are written, into a
+    folder per batch id, so a batch costs what it changed, not the size of the
+    whole result; :func:`read_latest` folds the changes into the current result.
+    """
     return _trigger(
-        agg.writeStream.outputMode("complete")
+        agg.writeStream.outputMode("update")
         .option("checkpointLocation", paths.checkpoint(name))
-        .foreachBatch(_replace_each_batch(paths.output(name))),
+        .foreachBatch(_write_changes(paths.output(name))),
         available_now,
         interval,
     ).start()
 
 
+def read_latest(spark: SparkSession, paths: StreamPaths, name: str, keys: list[str]) -> DataFrame:
+    """The current result of an update-mode aggregate: the latest written row per key.
+
+    Keys may be null (null groups with null). Reading folds the per-batch
+    changes with one hash aggregation keyed by the result's keys.
+    """
+    changes = spark.read.parquet(paths.output(name))
+    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
 def quarantine_counts(judged: DataFrame) -> DataFrame:
     return judged.groupBy("verdict").agg(
         F.count(F.lit(1)).alias("messages"), F.max("broker_time").alias("last_broker_time")

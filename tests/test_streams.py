@@ -88,7 +88,12 @@ def test_monitor_streams_equal_batch(spark, scratch, sf001):
     batch_judged = jobs.judged_stream(spark.read.parquet(f"{sf001}/messages.parquet"), models)
     for name, (build, key) in builders.items():
         want = build(batch_judged).toPandas()
-        assert_same(spark.read.parquet(paths.output(name)), want, key)
+        assert_same(jobs.read_latest(spark, paths, name, key), want, key)
+    # A restart on the same checkpoints changes nothing.
+    more = [jobs.start_aggregate(build(judged), paths, name) for name, (build, _) in builders.items()]
+    jobs.await_all(more)
+    for name, (build, key) in builders.items():
+        assert_same(jobs.read_latest(spark, paths, name, key), build(batch_judged).toPandas(), key)
 
 
 def brute_force_dedupe(rows, minutes=10.0):
