@@ -73,7 +73,9 @@ def cmd_score_stream(spark: SparkSession, args) -> None:
     offsets = raw
     if raw.strip().startswith("{"):
         offsets = {int(k): int(v) for k, v in json.loads(raw).items()}
-    stream = read_topic_stream(spark, kafka_options=_kafka(args), folder=args.topic_folder, starting_offsets=offsets)
+    stream = read_topic_stream(
+        spark, kafka_options=_kafka(args), folder=args.topic_folder, table=None, starting_offsets=offsets
+    )
     paths = jobs.StreamPaths(args.output, args.checkpoint)
     queries = jobs.start_scoring(stream, models, paths, available_now=args.available_now)
     jobs.await_all(queries)
