@@ -67,7 +67,3 @@ def iso_utc(ts: Column) -> Column:
 def seconds_between(later: Column, earlier: Column) -> Column:
     """Exact difference in seconds as a double, fraction included."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
-
-
-def null_safe_min_struct(*cols: Column) -> Column:
-    return F.min(F.struct(*cols))

@@ -42,6 +42,7 @@ _ONE_OBJECT = r"""^\s*\{[\s\S]*\}\s*$"""
 # ISO-8601 instant with an optional fraction and a zone designator.
 _ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
 
+# Verdicts in the order they are checked; the first that applies wins.
 VERDICTS = (
     "empty",
     "malformed",
@@ -52,17 +53,6 @@ VERDICTS = (
     "valid",
 )
 
-PARSED_COLUMNS = (
-    "malformed",
-    "measurement",
-    ROOM,
-    "occupancy",
-    *FEATURES,
-    "time",
-    "time_ts",
-)
-
-
 def decode_text(value: Column) -> Column:
     """Message bytes as text, or null when the bytes are null or not valid UTF-8."""
     return F.try_validate_utf8(value.cast("string"))

@@ -36,13 +36,6 @@ def standardize_readings(spark: SparkSession, folder: str) -> DataFrame:
     return standardize(distinct_readings(readings(spark, folder), FEATURES), models, keep=["seq"])
 
 
-def _all_combinations(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(
-        [(m, lab, p) for m in ("linear", "tree") for lab in (0, 1) for p in (0, 1)],
-        "model string, label int, prediction bigint",
-    )
-
-
 def confusion_counts(scored: DataFrame, label: str) -> DataFrame:
     """Counts per (model, label, prediction) with all eight combinations present.
 
