@@ -2,10 +2,11 @@
 
 ``score_message_stream`` is the scoring service: it reads the topic from a
 chosen starting offset, parses and judges every message, scores valid ones with
-both models as native expressions, and writes scored points partitioned by
-measurement and UTC day, with invalid messages quarantined beside them. Both
-sinks are file sinks with their own checkpoint, so a stop and restart resumes
-from the committed offsets without losing or repeating a row.
+both models as native expressions, and writes every message once to a file
+sink partitioned by verdict, measurement and UTC day: the scored points are the
+``verdict=valid`` partitions, and invalid messages are quarantined beside them
+with their raw value. The file sink and its checkpoint make a stop and restart
+resume from the committed offsets without losing or repeating a row.
 
 The monitoring streams keep running aggregates (per verdict, per room window,
 per room, per model and label) in Spark's state store and write the complete
@@ -41,7 +42,10 @@ SCORED_COLUMNS = [
     *PREDICTIONS,
 ]
 
-SCORED_SCHEMA = T.StructType(
+# The scoring sink: every message, partitioned by verdict, then measurement and
+# UTC day. Scored points are the ``verdict=valid`` partitions; quarantined
+# messages keep their raw value in the others.
+JUDGED_SCHEMA = T.StructType(
     [
         T.StructField("kafka_partition", T.IntegerType()),
         T.StructField("kafka_offset", T.LongType()),
@@ -51,10 +55,13 @@ SCORED_SCHEMA = T.StructType(
         *[T.StructField(f, T.DoubleType()) for f in FEATURES],
         *[T.StructField(p, T.LongType()) for p in PREDICTIONS],
         T.StructField("broker_time", T.TimestampType()),
+        T.StructField("value", T.BinaryType()),
+        T.StructField("verdict", T.StringType()),
         T.StructField("measurement", T.StringType()),
         T.StructField("day", T.DateType()),
     ]
 )
+SINK_PARTITIONS = ("verdict", "measurement", "day")
 
 
 @dataclass(frozen=True)
@@ -80,8 +87,10 @@ def judged_stream(messages: DataFrame, models: OccupancyModels) -> DataFrame:
     return score_messages(messages, models, keep=("broker_time", "value"))
 
 
-def scored_points(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("verdict") == "valid").select(
+def sink_rows(judged: DataFrame) -> DataFrame:
+    """Rows of the scoring sink: valid messages scored, others with their raw value."""
+    valid = F.col("verdict") == "valid"
+    return judged.select(
         "kafka_partition",
         "kafka_offset",
         ROOM,
@@ -90,14 +99,10 @@ def scored_points(judged: DataFrame) -> DataFrame:
         *FEATURES,
         *PREDICTIONS,
         "broker_time",
+        F.when(~valid, F.col("value")).alias("value"),
+        "verdict",
         "measurement",
-        utc_day(F.col("time_ts")).alias("day"),
-    )
-
-
-def quarantined(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("verdict") != "valid").select(
-        "verdict", "kafka_partition", "kafka_offset", "broker_time", "value"
+        F.when(valid, utc_day(F.col("time_ts"))).alias("day"),
     )
 
 
@@ -112,37 +117,39 @@ def start_scoring(
     available_now: bool = True,
     interval: str = "30 seconds",
 ):
-    """Start the scored-points and quarantine sinks; returns both queries."""
+    """Start the scoring service: one query, one read of the topic, one exactly-once file sink.
+
+    Returns the list of started queries (one).
+    """
     judged = judged_stream(messages, models)
-    points = (
-        _trigger(
-            scored_points(judged)
-            .writeStream.format("parquet")
-            .option("path", paths.output("points"))
-            .option("checkpointLocation", paths.checkpoint("points"))
-            .partitionBy("measurement", "day")
-            .outputMode("append"),
-            available_now,
-            interval,
-        ).start()
-    )
-    bad = (
-        _trigger(
-            quarantined(judged)
-            .writeStream.format("parquet")
-            .option("path", paths.output("quarantine"))
-            .option("checkpointLocation", paths.checkpoint("quarantine"))
-            .outputMode("append"),
-            available_now,
-            interval,
-        ).start()
+    query = _trigger(
+        sink_rows(judged)
+        .writeStream.format("parquet")
+        .option("path", paths.output("judged"))
+        .option("checkpointLocation", paths.checkpoint("judged"))
+        .partitionBy(*SINK_PARTITIONS)
+        .outputMode("append"),
+        available_now,
+        interval,
+    ).start()
+    return [query]
+
+
+def read_judged(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Everything the scoring sink has committed (its log decides what is committed)."""
+    return spark.read.schema(JUDGED_SCHEMA).parquet(paths.output("judged"))
+
+
+def read_quarantine(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Quarantined messages: verdict, partition, offset, broker time and raw value."""
+    return read_judged(spark, paths).where(F.col("verdict") != "valid").select(
+        "verdict", "kafka_partition", "kafka_offset", "broker_time", "value"
     )
-    return points, bad
 
 
 def read_scored(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Committed scored points (the file sink's log decides what is committed)."""
-    return spark.read.schema(SCORED_SCHEMA).parquet(paths.output("points")).select(*SCORED_COLUMNS)
+    """Committed scored points (the ``verdict=valid`` partitions of the sink)."""
+    return read_judged(spark, paths).where(F.col("verdict") == "valid").select(*SCORED_COLUMNS)
 
 
 def _write_changes(path: str):

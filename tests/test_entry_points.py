@@ -50,7 +50,9 @@ def test_cli_train_publish_score_export(spark, sf001, scratch):
     out, ck = f"{scratch}/scored", f"{scratch}/ck"
     main(["score-stream", "--topic", "points", "--models", models, "--output", out, "--checkpoint", ck,
           "--topic-folder", topic, "--available-now"])
-    scored = spark.read.parquet(f"{out}/points").count()
+    from sensorflow.streaming import jobs
+
+    scored = jobs.read_scored(spark, jobs.StreamPaths(out, ck)).count()
     assert 0 < scored <= with_date
 
     lines = f"{scratch}/lines"

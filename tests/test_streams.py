@@ -66,7 +66,7 @@ def test_scoring_stream_equals_batch_and_restarts_cleanly(spark, scratch, folder
     assert after.count() == n_before + added
 
     # Quarantine holds every non-valid message with its raw value.
-    bad = spark.read.parquet(paths.output("quarantine"))
+    bad = jobs.read_quarantine(spark, paths)
     assert bad.count() == table.num_rows + 50 - after.count()
 
 
