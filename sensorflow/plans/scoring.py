@@ -257,3 +257,32 @@ def score_points(spark: SparkSession, folder: str, measurement: str = "occupancy
         F.col("fields.linear_prediction").alias("linear_prediction"),
         F.col("fields.tree_prediction").alias("tree_prediction"),
     )
+
+
+def model_accuracy_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day: labelled scorable readings and the share each model gets right.
+
+    A drop in either share is the first sign that the stored models no longer
+    fit the rooms. One scoring projection and one aggregation by day.
+    """
+    from sensorflow.functions.columns import utc_day
+
+    scored = score_distinct_readings(spark, folder, ["date", LABEL]).where(
+        F.col("date").isNotNull() & F.col(LABEL).isin(0, 1) & F.col("linear_prediction").isNotNull()
+    )
+    return scored.groupBy(utc_day(F.col("date")).alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.avg((F.col("linear_prediction") == F.col(LABEL)).cast("double")).alias("linear_accuracy"),
+        F.avg((F.col("tree_prediction") == F.col(LABEL)).cast("double")).alias("tree_accuracy"),
+    )
+
+
+MODEL_ACCURACY_BY_DAY_SQL = f"""
+WITH s AS ({SCORE_READINGS_SQL})
+SELECT CAST(r.date AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS readings,
+       avg(CASE WHEN s.linear_prediction = r.Occupancy THEN 1.0 ELSE 0.0 END) AS linear_accuracy,
+       avg(CASE WHEN s.tree_prediction = r.Occupancy THEN 1.0 ELSE 0.0 END) AS tree_accuracy
+FROM s JOIN (SELECT DISTINCT ON (seq) * FROM readings) r USING (seq)
+WHERE r.date IS NOT NULL AND r.Occupancy IN (0, 1) AND s.linear_prediction IS NOT NULL
+GROUP BY 1
+"""
