@@ -7,8 +7,8 @@ tables and streams. A row with any null or non-finite feature gets null scores
 instead of a silent answer (``NaN > 0`` is true in Spark).
 
 ``LinearOccupancyScorer`` and ``TreeOccupancyScorer`` wrap the expressions as ML
-``Transformer`` stages, so they chain in a ``PipelineModel`` like the original
-chained scorers. ``apply_python_model`` scores with any Python object that has
+``Transformer`` stages, so they chain in a ``PipelineModel``: linear first,
+then the tree. ``apply_python_model`` scores with any Python object that has
 ``predict`` (and optionally ``transform``), one call per Arrow batch.
 """
 
