@@ -9,38 +9,52 @@ from sensorflow.operators.models import OccupancyModels
 from sensorflow.operators.scoring import tree_leaf
 
 
-def node_paths(nodes: DataFrame) -> DataFrame:
-    """``leaf_id, step, node_id, op`` for every node with children on each leaf's path.
+_PATH_TYPE = "array<struct<node_id:bigint,op:string>>"
+
+
+def reachable_paths(nodes: DataFrame) -> DataFrame:
+    """``node_id, path``: every node reachable from the root, with the tests on its path.
 
-    Built with one self-join per tree level (the node table is tiny and the
-    loop runs depth times): start from the root, then repeatedly step to both
-    children, remembering the direction taken.
+    ``path`` lists, from the root down, each ancestor and the branch taken
+    (``<=`` to its left child, ``>`` to its right). Built with one self-join per
+    tree level (the node table is tiny and the loop runs depth times); a
+    missing or dangling child is simply not followed.
     """
-    links = nodes.where(F.col("left_id").isNotNull() & F.col("right_id").isNotNull()).select(
+    links = nodes.where(F.col("left_id").isNotNull() | F.col("right_id").isNotNull()).select(
         "node_id", "left_id", "right_id"
     )
+    ids = nodes.select(F.col("node_id").alias("_child"))
     frontier = nodes.where(F.col("node_id") == 0).select(
-        F.col("node_id").alias("at"), F.array().cast("array<struct<node_id:bigint,op:string>>").alias("path")
+        F.col("node_id").alias("at"), F.array().cast(_PATH_TYPE).alias("path")
     )
-    finished = []
+    reached = [frontier]
     depth_limit = nodes.agg(F.max("depth")).collect()[0][0] or 0
     for _ in range(int(depth_limit) + 1):
-        stepped = frontier.join(links, frontier["at"] == links["node_id"], "left")
-        finished.append(stepped.where(F.col("node_id").isNull()).select(F.col("at").alias("leaf_id"), "path"))
-        inner = stepped.where(F.col("node_id").isNotNull())
-        frontier = inner.select(
+        stepped = frontier.join(links, frontier["at"] == links["node_id"])
+        frontier = stepped.select(
             F.col("left_id").alias("at"),
             F.concat("path", F.array(F.struct(F.col("node_id"), F.lit("<=").alias("op")))).alias("path"),
         ).unionByName(
-            inner.select(
+            stepped.select(
                 F.col("right_id").alias("at"),
                 F.concat("path", F.array(F.struct(F.col("node_id"), F.lit(">").alias("op")))).alias("path"),
             )
         )
-    out = finished[0]
-    for f in finished[1:]:
+        frontier = frontier.join(ids, frontier["at"] == ids["_child"], "left_semi")
+        reached.append(frontier)
+    out = reached[0]
+    for f in reached[1:]:
         out = out.unionByName(f)
-    return out.select("leaf_id", F.posexplode("path").alias("step", "s")).select(
+    return out.select(F.col("at").alias("node_id"), "path")
+
+
+def node_paths(nodes: DataFrame) -> DataFrame:
+    """``leaf_id, step, node_id, op`` for each node on the path to each leaf (a node without children)."""
+    leaves = nodes.where(F.col("left_id").isNull() & F.col("right_id").isNull()).select(
+        F.col("node_id").alias("leaf_id")
+    )
+    paths = reachable_paths(nodes).withColumnRenamed("node_id", "leaf_id").join(leaves, "leaf_id", "left_semi")
+    return paths.select("leaf_id", F.posexplode("path").alias("step", "s")).select(
         "leaf_id", F.col("step").cast("int").alias("step"), "s.node_id", "s.op"
     )
 
@@ -58,19 +72,19 @@ def leaf_rules(nodes: DataFrame) -> DataFrame:
 def profile(rows: DataFrame, nodes: DataFrame, models: OccupancyModels) -> DataFrame:
     """Rows reaching each node, by label, with Gini impurity and majority class.
 
-    Rows are first counted per (leaf, label), a tiny table; only that table is
-    expanded along each leaf's path, so the big input is read once and never
+    Rows are first counted per (stopping node, label), a tiny table; only that
+    table is expanded along each node's path, so the big input is read once and never
     multiplied by the tree depth. Nodes no row reaches appear with n = 0.
     """
     per_leaf = rows.groupBy(tree_leaf(models).alias("leaf_id")).agg(
         F.sum(F.when(F.col("label") == 0, 1).otherwise(0)).alias("n0"),
         F.sum(F.when(F.col("label") == 1, 1).otherwise(0)).alias("n1"),
     )
-    paths = node_paths(nodes).select("leaf_id", "node_id")
-    leaves = nodes.where(F.col("left_id").isNull() & F.col("right_id").isNull()).select(
-        F.col("node_id").alias("leaf_id"), F.col("node_id")
+    # Each node where a row can stop counts the row at itself and at every ancestor.
+    on_path = reachable_paths(nodes).select(
+        F.col("node_id").alias("leaf_id"),
+        F.explode(F.concat(F.array(F.col("node_id")), F.transform("path", lambda s: s["node_id"]))).alias("node_id"),
     )
-    on_path = paths.unionByName(leaves)
     per_node = per_leaf.join(on_path, "leaf_id").groupBy("node_id").agg(
         F.sum("n0").alias("n0"), F.sum("n1").alias("n1")
     )

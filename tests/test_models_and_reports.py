@@ -165,3 +165,20 @@ def test_pipeline_scoring_of_points_equals_native_scores(spark, folder_name):
     assert len(got) == len(native)
     for r in got:
         assert (r["linear_prediction"], r["tree_prediction"]) == native[r["seq"]]
+
+
+def test_profile_follows_scoring_on_a_broken_tree(spark, odd):
+    """The odd tables' tree has a node with one child; the profile routes rows as scoring does."""
+    prof = {r["node_id"]: r for r in sc.profile_tree(spark, odd).collect()}
+    scored = sc.score_readings(spark, odd).where("tree_leaf IS NOT NULL").select("seq", "tree_leaf")
+    labelled = scored.join(
+        spark.read.parquet(f"{odd}/readings.parquet").dropDuplicates(["seq"]).select("seq", "Occupancy"), "seq"
+    ).where("Occupancy IN (0, 1)")
+    stops = {r["tree_leaf"]: r["count"] for r in labelled.groupBy("tree_leaf").count().collect()}
+    nodes = {r["node_id"]: r for r in pq.read_table(f"{odd}/tree_nodes.parquet").to_pylist()}
+    for i, n in nodes.items():
+        below = prof[i]["n"] - stops.get(i, 0)
+        kids = [c for c in (n["left_id"], n["right_id"]) if c is not None and c in nodes]
+        assert below == sum(prof[c]["n"] for c in kids), i
+    rules = {(r["leaf_id"], r["step"]): r for r in sc.tree_leaf_rules(spark, odd).collect()}
+    assert (11, 2) in rules and rules[(11, 2)]["node_id"] == 9 and rules[(11, 2)]["op"] == ">"
