@@ -100,7 +100,6 @@ _SHAPE_STATE = T.StructType(
         T.StructField("header_text", T.StringType()),
         T.StructField("first_no", T.IntegerType()),
         T.StructField("first_width", T.IntegerType()),
-        T.StructField("empties_before", T.IntegerType()),
         T.StructField("settled", T.BooleanType()),
         T.StructField("pending_no", T.ArrayType(T.IntegerType())),
         T.StructField("pending_text", T.ArrayType(T.StringType())),
@@ -122,7 +121,7 @@ def resolve_upload_shapes(cleaned: DataFrame) -> DataFrame:
         (file_id,) = key
         pdf = pd.concat(list(batches), ignore_index=True)
         if state.exists:
-            (header, first_no, first_width, _, settled, p_no, p_text, empty_nos) = state.get
+            (header, first_no, first_width, settled, p_no, p_text, empty_nos) = state.get
             p_no, p_text, empty_nos = list(p_no or []), list(p_text or []), set(empty_nos or [])
         else:
             header, first_no, first_width, settled = None, None, None, False
@@ -149,7 +148,7 @@ def resolve_upload_shapes(cleaned: DataFrame) -> DataFrame:
                 out.extend(zip(p_no, p_text))
                 p_no, p_text = [], []
         state.update(
-            (header, first_no, first_width, 0, settled, p_no, p_text,
+            (header, first_no, first_width, settled, p_no, p_text,
              [] if settled else sorted(n for n in empty_nos if first_no is None or n < first_no))
         )
         if out:
