@@ -35,8 +35,12 @@ from sensorflow.sources.tables import read_table
 # Topic name messages are published to unless a job is told otherwise.
 DEFAULT_TOPIC = "room-sensor-points"
 QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
-# Relative accuracy of approximate percentiles: 1/10000 of the rows in rank.
+# Accuracy of approximate percentiles: rank error at most n/accuracy. Global
+# quantiles keep five sketches, so they can afford 1/10000; per-group sketches
+# (one per room and day) use 1/500, well inside a tolerance of 1% of the rows,
+# which keeps each sketch a few kilobytes however many groups there are.
 PERCENTILE_ACCURACY = 10000
+GROUP_PERCENTILE_ACCURACY = 500
 
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,8 +216,8 @@ def approx_percentiles_by_room(spark: SparkSession, folder: str) -> DataFrame:
     temp = finite_or_null(F.col("Temperature"))
     g = d.groupBy(ROOM, utc_day(F.col("date")).alias("day")).agg(
         F.count(F.lit(1)).alias("readings"),
-        F.percentile_approx(co2, [0.5, 0.95], PERCENTILE_ACCURACY).alias("co2"),
-        F.percentile_approx(temp, [0.5, 0.95], PERCENTILE_ACCURACY).alias("temp"),
+        F.percentile_approx(co2, [0.5, 0.95], GROUP_PERCENTILE_ACCURACY).alias("co2"),
+        F.percentile_approx(temp, [0.5, 0.95], GROUP_PERCENTILE_ACCURACY).alias("temp"),
     )
     return g.select(
         ROOM,
