@@ -182,3 +182,50 @@ def test_profile_follows_scoring_on_a_broken_tree(spark, odd):
         assert below == sum(prof[c]["n"] for c in kids), i
     rules = {(r["leaf_id"], r["step"]): r for r in sc.tree_leaf_rules(spark, odd).collect()}
     assert (11, 2) in rules and rules[(11, 2)]["node_id"] == 9 and rules[(11, 2)]["op"] == ">"
+
+
+def _fixed_models(spark):
+    """Hand-picked models: means, scales and weights per feature, and a two-level tree."""
+    from sensorflow.operators.models import (LINEAR_SCHEMA, SCALER_SCHEMA, TREE_SCHEMA, meta_rows,
+                                             models_from_tables)
+
+    means = [21.0, 27.0, 240.0, 620.0, 0.0037]
+    scales = [1.0, 4.0, 150.0, 170.0, 0.0005]
+    weights = [1.25, -0.5, 2.25, 0.75, 0.75]
+    tables = {
+        "scaler_params": spark.createDataFrame(
+            [(i, f, m, s, 100) for i, (f, m, s) in enumerate(zip(FEATURES, means, scales))], SCALER_SCHEMA),
+        "linear_weights": spark.createDataFrame(
+            [(-1, "intercept", -2.25)] + [(i, f, w) for i, (f, w) in enumerate(zip(FEATURES, weights))], LINEAR_SCHEMA),
+        "tree_nodes": spark.createDataFrame([
+            (0, 0, "Light", 350.0, 1, 4, 0, 10, [5, 5]),
+            (1, 1, "Temperature", 22.0, 2, 3, 0, 5, [4, 1]),
+            (2, 2, None, None, None, None, 0, 4, [4, 0]),
+            (3, 2, None, None, None, None, 1, 1, [0, 1]),
+            (4, 1, "CO2", 630.0, 5, 6, 1, 5, [1, 4]),
+            (5, 2, None, None, None, None, 0, 1, [1, 0]),
+            (6, 2, None, None, None, None, 1, 4, [0, 4]),
+        ], TREE_SCHEMA),
+        "model_meta": meta_rows(spark, float32_tree=False),
+    }
+    return models_from_tables(tables), means
+
+
+def test_boundary_rows_with_fixed_models(spark):
+    from sensorflow.operators.scoring import score
+
+    models, means = _fixed_models(spark)
+    base = dict(zip(FEATURES, means))
+    cases = [
+        (dict(Light=390.0), 0, 0),        # the margin is exactly 0
+        (dict(Light=391.0), 1, 0),        # the models disagree
+        (dict(Light=350.0, CO2=800.0), 1, 0),   # equality goes left
+        (dict(Light=350.1, CO2=800.0), 1, 1),   # just past the threshold
+        (dict(Light=float("nan")), None, None),
+        (dict(CO2=float("inf")), None, None),
+        (dict(Humidity=None), None, None),
+    ]
+    rows = [tuple([i] + [{**base, **over}[f] for f in FEATURES]) for i, (over, _, _) in enumerate(cases)]
+    df = spark.createDataFrame(rows, "seq int, " + ", ".join(f"{f} double" for f in FEATURES))
+    got = {r["seq"]: (r["linear_prediction"], r["tree_prediction"]) for r in score(df, models).collect()}
+    assert got == {i: (lin, tree) for i, (_, lin, tree) in enumerate(cases)}
