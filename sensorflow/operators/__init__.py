@@ -1,0 +1 @@
+"""DataFrame operators: dedupe, point-store merge, model tables, scoring, training, tree reports, ordered sequences."""

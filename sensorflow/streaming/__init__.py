@@ -1,0 +1 @@
+"""Structured Streaming jobs: the scoring service, running monitors and per-key stateful operators."""
