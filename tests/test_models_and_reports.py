@@ -229,3 +229,12 @@ def test_boundary_rows_with_fixed_models(spark):
     df = spark.createDataFrame(rows, "seq int, " + ", ".join(f"{f} double" for f in FEATURES))
     got = {r["seq"]: (r["linear_prediction"], r["tree_prediction"]) for r in score(df, models).collect()}
     assert got == {i: (lin, tree) for i, (_, lin, tree) in enumerate(cases)}
+
+
+def test_fail_modes(spark, sf001, odd):
+    from sensorflow.operators.models import load_models
+
+    with pytest.raises(Exception, match="invalid message"):
+        msg.validate_messages(spark, sf001, fail_on_invalid=True).collect()
+    with pytest.raises(ValueError, match="bad_child"):
+        load_models(spark, odd)
