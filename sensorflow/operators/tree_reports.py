@@ -16,36 +16,42 @@ def reachable_paths(nodes: DataFrame) -> DataFrame:
     """``node_id, path``: every node reachable from the root, with the tests on its path.
 
     ``path`` lists, from the root down, each ancestor and the branch taken
-    (``<=`` to its left child, ``>`` to its right). Built with one self-join per
-    tree level (the node table is tiny and the loop runs depth times); a
-    missing or dangling child is simply not followed.
+    (``<=`` to its left child, ``>`` to its right). Every node climbs its parent
+    links one level per step, for as many steps as the tree is deep: a linear
+    chain of joins against the (tiny) link table. Nodes whose climb does not
+    end at the root are not reachable; a missing or dangling child is never a
+    parent link.
     """
-    links = nodes.where(F.col("left_id").isNotNull() | F.col("right_id").isNotNull()).select(
-        "node_id", "left_id", "right_id"
-    )
-    ids = nodes.select(F.col("node_id").alias("_child"))
-    frontier = nodes.where(F.col("node_id") == 0).select(
-        F.col("node_id").alias("at"), F.array().cast(_PATH_TYPE).alias("path")
+    ids = nodes.select(F.col("node_id").alias("child"))
+    parents = (
+        nodes.select(
+            F.col("node_id").alias("parent"),
+            F.inline(
+                F.array(
+                    F.struct(F.col("left_id").alias("child"), F.lit("<=").alias("op")),
+                    F.struct(F.col("right_id").alias("child"), F.lit(">").alias("op")),
+                )
+            ),
+        )
+        .where(F.col("child").isNotNull())
+        .join(ids, "child", "left_semi")
     )
-    reached = [frontier]
+    climb = nodes.select("node_id", F.col("node_id").alias("at"), F.array().cast(_PATH_TYPE).alias("path"))
     depth_limit = nodes.agg(F.max("depth")).collect()[0][0] or 0
-    for _ in range(int(depth_limit) + 1):
-        stepped = frontier.join(links, frontier["at"] == links["node_id"])
-        frontier = stepped.select(
-            F.col("left_id").alias("at"),
-            F.concat("path", F.array(F.struct(F.col("node_id"), F.lit("<=").alias("op")))).alias("path"),
-        ).unionByName(
-            stepped.select(
-                F.col("right_id").alias("at"),
-                F.concat("path", F.array(F.struct(F.col("node_id"), F.lit(">").alias("op")))).alias("path"),
+    for _ in range(int(depth_limit)):
+        step = climb.join(parents, climb["at"] == parents["child"], "left")
+        climb = step.select(
+            "node_id",
+            F.coalesce(F.col("parent"), F.col("at")).alias("at"),
+            F.when(
+                F.col("parent").isNotNull(),
+                F.concat(F.array(F.struct(F.col("parent").alias("node_id"), F.col("op"))), F.col("path")),
             )
+            .otherwise(F.col("path"))
+            .cast(_PATH_TYPE)
+            .alias("path"),
         )
-        frontier = frontier.join(ids, frontier["at"] == ids["_child"], "left_semi")
-        reached.append(frontier)
-    out = reached[0]
-    for f in reached[1:]:
-        out = out.unionByName(f)
-    return out.select(F.col("at").alias("node_id"), "path")
+    return climb.where(F.col("at") == 0).select("node_id", "path")
 
 
 def node_paths(nodes: DataFrame) -> DataFrame:
