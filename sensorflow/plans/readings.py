@@ -44,11 +44,13 @@ GROUP_PERCENTILE_ACCURACY = 500
 
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings table of ``folder`` (session pinned to UTC)."""
     use_utc(spark)
     return read_table(spark, folder, "readings")
 
 
 def stored_models(spark: SparkSession, folder: str) -> OccupancyModels:
+    """The model tables of ``folder``, bound by feature name."""
     return models_from_tables(read_model_tables(spark, folder))
 
 
@@ -72,6 +74,7 @@ def dedupe_readings(spark: SparkSession, folder: str, out: str | None = None) ->
 
 
 def reading_verdict() -> Column:
+    """The first reason a reading cannot be used for training, else ``'valid'``."""
     missing = F.lit(False)
     non_finite = F.lit(False)
     for f in FEATURES:
@@ -129,6 +132,7 @@ def readings_quality_by_room(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_balance_by_room(spark: SparkSession, folder: str) -> DataFrame:
+    """Per room: distinct readings, labelled ones, occupied ones and the occupied share."""
     d = distinct_readings(readings(spark, folder), [ROOM, LABEL])
     labelled = F.sum(F.col(LABEL).isin(0, 1).cast("long"))
     occupied = F.sum((F.col(LABEL) == 1).cast("long"))
@@ -143,6 +147,7 @@ def label_balance_by_room(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def room_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per room and UTC day: readings, mean of each feature's finite values, labelled and occupied counts."""
     d = distinct_readings(readings(spark, folder), [ROOM, "date", *FEATURES, LABEL]).where(F.col("date").isNotNull())
     return d.groupBy(ROOM, utc_day(F.col("date")).alias("day")).agg(
         F.count(F.lit(1)).alias("readings"),
@@ -153,6 +158,7 @@ def room_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def occupancy_rate_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Occupied share of labelled readings per weekday (1 = Monday) and UTC hour."""
     d = distinct_readings(readings(spark, folder), ["date", LABEL]).where(
         F.col("date").isNotNull() & F.col(LABEL).isin(0, 1)
     )
@@ -211,6 +217,7 @@ def approx_feature_quantiles(spark: SparkSession, folder: str, quantiles=QUANTIL
 
 
 def approx_percentiles_by_room(spark: SparkSession, folder: str) -> DataFrame:
+    """Per room and UTC day: readings and approximate median and 95th percentile of CO2 and Temperature."""
     d = distinct_readings(readings(spark, folder), [ROOM, "date", "CO2", "Temperature"]).where(F.col("date").isNotNull())
     co2 = finite_or_null(F.col("CO2"))
     temp = finite_or_null(F.col("Temperature"))
@@ -295,6 +302,9 @@ def room_name_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def readings_to_points(spark: SparkSession, folder: str, measurement: str = DEFAULT_MEASUREMENT) -> DataFrame:
+    """One point per distinct reading: measurement, (Occupancy, room) tags, the five features, time
+    in whole seconds.
+    """
     return shape_points(distinct_readings(readings(spark, folder), [ROOM, LABEL, "date", *FEATURES]), measurement)
 
 

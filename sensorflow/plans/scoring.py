@@ -21,6 +21,7 @@ from sensorflow.plans.readings import readings, stored_models
 
 
 def score_distinct_readings(spark: SparkSession, folder: str, keep: list[str]) -> DataFrame:
+    """Distinct readings with the ``keep`` columns and the four score columns."""
     models = stored_models(spark, folder)
     d = distinct_readings(readings(spark, folder), [*keep, *FEATURES])
     return score(d, models, keep=keep)
@@ -32,6 +33,7 @@ def score_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def standardize_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct reading's five features standardised with the stored scaler; null when not finite."""
     models = stored_models(spark, folder)
     return standardize(distinct_readings(readings(spark, folder), FEATURES), models, keep=["seq"])
 
@@ -70,6 +72,7 @@ def confusion_counts(scored: DataFrame, label: str) -> DataFrame:
 
 
 def confusion_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts per model, label and prediction over labelled scorable readings; all eight combinations."""
     scored = score_distinct_readings(spark, folder, [LABEL]).where(
         F.col(LABEL).isin(0, 1) & F.col("linear_prediction").isNotNull()
     )
@@ -77,6 +80,7 @@ def confusion_by_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_disagreement_by_room(spark: SparkSession, folder: str) -> DataFrame:
+    """Per room: distinct readings, scorable ones, those the two models disagree on, and the share."""
     scored = score_distinct_readings(spark, folder, [ROOM])
     ok = F.col("linear_prediction").isNotNull()
     g = scored.groupBy(ROOM).agg(
@@ -98,6 +102,9 @@ def suspect_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored tree node: labelled rows reaching it, by label, Gini impurity, majority and
+    agreement with its prediction.
+    """
     models = stored_models(spark, folder)
     nodes = read_model_tables(spark, folder)["tree_nodes"]
     rows = training_rows(readings(spark, folder))
@@ -105,10 +112,12 @@ def profile_tree(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tree_leaf_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Per leaf of the stored tree and step: the feature test on the path from the root."""
     return tree_reports.leaf_rules(read_model_tables(spark, folder)["tree_nodes"])
 
 
 def validate_model_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Every problem found in the stored model tables; consistent tables give no rows."""
     return check_tables(read_model_tables(spark, folder))
 
 

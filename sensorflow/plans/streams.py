@@ -28,6 +28,7 @@ def _setup(spark: SparkSession, folder: str, name: str, starting_offsets=None):
 def score_message_stream(
     spark: SparkSession, folder: str, starting_offsets: Mapping[int, int] | None = None
 ) -> DataFrame:
+    """Scored valid messages of the topic read as a stream from ``starting_offsets`` (earliest by default)."""
     models, stream, paths = _setup(spark, folder, "score_message_stream", starting_offsets)
     jobs.await_all(jobs.start_scoring(stream, models, paths))
     return jobs.read_scored(spark, paths)
@@ -41,20 +42,30 @@ def _aggregate(spark: SparkSession, folder: str, name: str, build, keys: list[st
 
 
 def stream_quarantine_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running count and latest broker time of topic messages per verdict."""
     return _aggregate(spark, folder, "stream_quarantine_counts", jobs.quarantine_counts, ["verdict"])
 
 
 def room_occupancy_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored messages per measurement, room and 15-minute window, and how many each model and the
+    label call occupied.
+    """
     return _aggregate(
         spark, folder, "room_occupancy_windows", jobs.occupancy_windows, ["measurement", "room", "window_start"]
     )
 
 
 def stream_latest_room_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Per measurement and room, the latest scored message: time, label tag, both predictions,
+    partition and offset.
+    """
     return _aggregate(spark, folder, "stream_latest_room_state", jobs.latest_room_state, ["measurement", "room"])
 
 
 def stream_confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running counts per model, label tag and prediction over labelled scored messages; all eight
+    combinations.
+    """
     counts = _aggregate(
         spark, folder, "stream_confusion_counts", jobs.confusion_stream, ["model", "label", "prediction"]
     )
