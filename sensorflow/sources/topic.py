@@ -150,3 +150,32 @@ def publish(
         F.col("value").cast("binary").alias("value"),
     )
     out.to(MESSAGES_SCHEMA).write.mode("append").parquet(folder)
+
+
+def kafka_offset_options(topic: str, ranges: Mapping[int, tuple[int, int]]) -> dict[str, str]:
+    """``startingOffsets``/``endingOffsets`` JSON for a batch Kafka read of offset ranges.
+
+    Each range is ``(start inclusive, end exclusive)``, as Kafka's batch source reads them.
+    """
+    return {
+        "startingOffsets": json.dumps({topic: {str(p): int(a) for p, (a, _) in ranges.items()}}),
+        "endingOffsets": json.dumps({topic: {str(p): int(b) for p, (_, b) in ranges.items()}}),
+    }
+
+
+def read_topic_batch(
+    spark: SparkSession,
+    kafka_options: Mapping[str, str],
+    ranges: Mapping[int, tuple[int, int]] | None = None,
+) -> DataFrame:
+    """A bounded batch read of the topic from Kafka, whole or for the given offset ranges.
+
+    Offsets are handed to the source, so only the requested ranges are fetched
+    from the brokers; the result has the topic's stable column names.
+    """
+    reader = spark.read.format("kafka").options(**kafka_options)
+    if ranges:
+        reader = reader.options(**kafka_offset_options(kafka_options["subscribe"], ranges))
+    else:
+        reader = reader.option("startingOffsets", "earliest").option("endingOffsets", "latest")
+    return from_kafka_columns(reader.load())

@@ -61,3 +61,44 @@ def test_cli_train_publish_score_export(spark, sf001, scratch):
     assert n == ps.line_protocol(spark.read.parquet(f"{sf001}/point_writes.parquet")).count()
     assert os.path.isdir(ck)
     assert pq.ParquetDataset(f"{models}/tree_nodes.parquet").read().num_rows > 1
+
+
+def test_kafka_offset_options():
+    from sensorflow.sources.topic import kafka_offset_options
+
+    opts = kafka_offset_options("points", {0: (10, 20), 3: (5, 7)})
+    assert opts == {
+        "startingOffsets": '{"points": {"0": 10, "3": 5}}',
+        "endingOffsets": '{"points": {"0": 20, "3": 7}}',
+    }
+
+
+class _Response:
+    def __init__(self, status):
+        self.status = status
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *exc):
+        return False
+
+
+def test_http_line_sender_posts_chunks_and_fails_on_errors():
+    import pytest
+
+    seen = []
+
+    def opener(request, timeout):
+        seen.append((request.full_url, request.get_method(), request.data.decode(), request.headers))
+        return _Response(204 if len(seen) == 1 else 500)
+
+    # The endpoint and token are made up for the test; the opener stands in for the network.
+    send = ps.http_line_sender("http://store.example/write?precision=ns", {"Authorization": "Token x"},
+                               opener=opener)()
+    send(["m a=1 1", "m a=2 2"])
+    url, method, body, headers = seen[0]
+    assert (url, method, body) == ("http://store.example/write?precision=ns", "POST", "m a=1 1\nm a=2 2")
+    assert headers["Authorization"] == "Token x"
+    with pytest.raises(IOError):
+        send(["m a=3 3"])
