@@ -31,9 +31,11 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Block:
-    """Consecutive texts of a column: ``first`` is their first row; text i has the words ``at[i]:at[i+1]``."""
+    """Consecutive texts of a column: ``first`` is their first row; text i has the bytes ``texts[i]:texts[i+1]`` of
+    ``data`` and the words ``at[i]:at[i+1]``."""
 
     first: int
+    texts: np.ndarray
     at: np.ndarray
     hashes: np.ndarray
     starts: np.ndarray
@@ -73,7 +75,7 @@ def _split(first: int, data: np.ndarray, texts: np.ndarray, lower: bool, cut: bo
     none = np.zeros(0, dtype=np.int64)
     inside = np.flatnonzero(~_SPACE[data])
     if not len(inside):
-        return Block(first, np.zeros(len(texts), dtype=np.int64), none.astype(np.uint64), none, none, data)
+        return Block(first, texts, np.zeros(len(texts), dtype=np.int64), none.astype(np.uint64), none, none, data)
     opens = np.ones(len(data), dtype=bool)
     opens[1:] = _SPACE[data[:-1]]
     opens[texts[:-1][texts[:-1] < len(data)]] = True
@@ -88,7 +90,7 @@ def _split(first: int, data: np.ndarray, texts: np.ndarray, lower: bool, cut: bo
     values = _BYTE[_LOWER[letters] if lower else letters] * powers[places]
     hashes = mix(np.add.reduceat(values, begins) + lengths.astype(np.uint64))
     starts = inside[begins]
-    return Block(first, np.searchsorted(starts, texts), hashes, starts, starts + lengths, data)
+    return Block(first, texts, np.searchsorted(starts, texts), hashes, starts, starts + lengths, data)
 
 
 class WordCache:
