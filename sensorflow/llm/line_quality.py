@@ -100,16 +100,22 @@ def clean_lines(docs: DataFrame, text: str = "text", max_lost: float = 0.4) -> D
     df = df.withColumn("_judged", F.transform("_lines", judged))
     df = df.withColumn("_passed", F.filter("_judged", lambda x: ~failed(x)))
     kept_words = F.aggregate("_passed", F.lit(0).cast("long"), lambda s, x: s + x["n"])
-    return (
-        df.withColumn("word_chars", F.length(F.array_join("_words", "")).cast("long"))
-        .withColumn("n_symbols", F.regexp_count("_text", F.lit(SYMBOLS)).cast("long"))
-        .withColumn("n_dup_lines", (F.size("_worded") - F.size(F.array_distinct("_worded"))).cast("long"))
-        .withColumn("clean_text", F.array_join(F.transform("_passed", lambda x: x["line"]), "\n"))
-        .withColumn("lost_words", F.col("n_words") - kept_words)
-        .withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
-        .withColumn("kept", ~F.col("base_failed") & (F.col("lost_words") <= max_lost * F.col("n_words")))
-        .drop("_text", "_words", "_lines", "_worded", "_judged", "_passed")
-    )
+    df = df.withColumn("lost_words", F.col("n_words") - kept_words)
+    base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    added = {
+        "n_words": F.col("n_words"),
+        "word_chars": F.length(F.array_join("_words", "")).cast("long"),
+        "n_symbols": F.regexp_count("_text", F.lit(SYMBOLS)).cast("long"),
+        "n_dup_lines": (F.size("_worded") - F.size(F.array_distinct("_worded"))).cast("long"),
+        "n_repeat_words": F.col("n_repeat_words"),
+        "clean_text": F.array_join(F.transform("_passed", lambda x: x["line"]), "\n"),
+        "lost_words": F.col("lost_words"),
+        "base_failed": base_failed,
+        "kept": ~base_failed & (F.col("lost_words") <= max_lost * F.col("n_words")),
+    }
+    # Through a one-row generator: a filter on the verdict would otherwise be pushed into, and repeat, all of the above.
+    result = F.inline(F.array(F.struct(*[c.alias(name) for name, c in added.items()])))
+    return df.select(*[c for c in docs.columns if c not in added], result)
 
 
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
