@@ -250,7 +250,7 @@ def _runs(block, text: int, p: np.ndarray) -> list[list[int]]:
     return np.stack([characters[block.starts[opens] - begin], characters[block.ends[closes] - begin]], axis=1).tolist()
 
 
-def document_toxicity(spark: SparkSession, folder: str, per_label: int = 1500, longest: int = 8000) -> DataFrame:
+def document_toxicity(spark: SparkSession, folder: str, per_label: int = 1000, longest: int = 8000) -> DataFrame:
     """Toxicity of every document, learned from ``labels``. A quarter of the documents, ``held_out``, is never learned from."""
     docs = documents(spark, folder, "doc_id", "text")
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic").where(remainder(F.col("doc_id"), 4) != 2)
