@@ -146,7 +146,7 @@ def models_from_tables(tables: dict[str, DataFrame]) -> OccupancyModels:
 def load_models(spark: SparkSession, folder: str) -> OccupancyModels:
     """Load and check the model tables once, at job start."""
     tables = read_model_tables(spark, folder)
-    problems = validate_model_tables(tables).limit(20).collect()
+    problems = validate_model_tables(tables).collect()
     if problems:
         listed = ", ".join(f"{p['model']}:{p['problem']}@{p['position']}" for p in problems)
         raise ValueError(f"model tables in {folder} are inconsistent: {listed}")
@@ -212,7 +212,7 @@ def validate_model_tables(tables: dict[str, DataFrame]) -> DataFrame:
         expected = F.array(*[F.lit(f) for f in feats]) if feats else F.array().cast("array<string>")
         rows = table.where(F.col("position") >= 0).select("position", "feature")
         wrong = rows.where(
-            ~F.coalesce(F.element_at(expected, F.col("position") + 1) == F.col("feature"), F.lit(False))
+            ~F.coalesce(F.try_element_at(expected, F.col("position") + 1) == F.col("feature"), F.lit(False))
         ).select("position")
         wanted = spark.createDataFrame([(i,) for i in range(len(feats))], "position int")
         missing = wanted.join(rows, "position", "left_anti").select("position")

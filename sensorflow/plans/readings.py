@@ -173,12 +173,17 @@ def occupancy_rate_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_correlations(spark: SparkSession, folder: str) -> DataFrame:
-    """Pearson r for the ten feature pairs, in one aggregation over usable readings."""
+    """Pearson r for the ten feature pairs, in one aggregation over usable readings; null when a feature is constant."""
     d = distinct_readings(readings(spark, folder), FEATURES).where(all_finite([F.col(f) for f in FEATURES]))
     pairs = [(a, b) for i, a in enumerate(FEATURES) for b in FEATURES[i + 1 :]]
+
+    def pearson(a: str, b: str) -> Column:
+        r = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+        return F.when((F.min(a) < F.max(a)) & (F.min(b) < F.max(b)), r)
+
     agg = d.agg(
         F.count(F.lit(1)).alias("n"),
-        *[F.corr(a, b).alias(f"r_{a}_{b}") for a, b in pairs],
+        *[pearson(a, b).alias(f"r_{a}_{b}") for a, b in pairs],
     )
     return agg.select(
         _stack(

@@ -17,19 +17,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs keep stream checkpoints, staged tables and sink outputs below it, so
     that any executor can read what another wrote and a lost executor does not
-    lose state. The folder must be set by whoever owns the session.
+    lose state. Where no such folder is set, one in the session's warehouse,
+    which is shared too, takes its place.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if not sc.master.startswith("local"):
-            raise ValueError(
-                "spark.checkpoint.dir is not set; point it at shared storage before running this job"
-            )
-        # A single-machine session has no shared storage to name; a private local folder serves.
-        import tempfile
-
-        root = tempfile.mkdtemp(prefix="sensorflow-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")

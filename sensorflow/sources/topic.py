@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +49,8 @@ def read_topic_stream(
     With a folder, ``table`` names the topic files (``None``: every Parquet
     file, as :func:`publish` writes them). ``starting_offsets`` is ``"earliest"``, ``"latest"`` or a map from partition
     to the first offset to read. With a folder transport, a map filters rows
-    below the start offsets of their partition.
+    below the start offsets of their partition; partitions it does not list are
+    read whole.
     """
     if kafka_options is not None:
         reader = spark.readStream.format("kafka").options(**kafka_options)
@@ -65,7 +67,7 @@ def read_topic_stream(
         raise ValueError("give kafka_options or a folder of topic files")
     df = read_stream_table(spark, folder, table, max_files_per_trigger, schema=MESSAGES_SCHEMA)
     if not isinstance(starting_offsets, str) and starting_offsets:
-        cond = F.lit(False)
+        cond = ~F.col("kafka_partition").isin([int(p) for p in starting_offsets])
         for p, o in starting_offsets.items():
             cond = cond | ((F.col("kafka_partition") == p) & (F.col("kafka_offset") >= o))
         df = df.where(cond)
@@ -100,8 +102,20 @@ def replay_range(
 
 
 def record_offsets(replayed: DataFrame, path: str) -> DataFrame:
-    """Write the last offset read per partition, so the next run can start after it."""
+    """Write the last offset read per partition, so the next run can start after it.
+
+    Offsets recorded at ``path`` before stay, unless this run read further.
+    """
+    spark = replayed.sparkSession
     last = replayed.groupBy("kafka_partition").agg(F.max("kafka_offset").alias("last_offset"))
+    try:
+        stored = spark.read.parquet(path).select("kafka_partition", "last_offset").collect()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = []
+    earlier = spark.createDataFrame([tuple(r) for r in stored], last.schema)
+    last = last.unionAll(earlier).groupBy("kafka_partition").agg(F.max("last_offset").alias("last_offset"))
     last.coalesce(1).write.mode("overwrite").parquet(path)
     return last
 
