@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from sensorflow.functions.schema import FEATURES, LABEL, ROOM
 from sensorflow.operators import tree_reports
 from sensorflow.operators.dedupe import distinct_readings
+from sensorflow.operators.large_tree import score_by_walking
 from sensorflow.operators.models import read_model_tables, validate_model_tables as check_tables
 from sensorflow.operators.scoring import apply_python_model as score_with_python
 from sensorflow.operators.scoring import score, standardize
 from sensorflow.operators.training import training_rows
 from sensorflow.plans.readings import readings, stored_models
+from sensorflow.sources.tables import read_table
 
 
 def score_distinct_readings(spark: SparkSession, folder: str, keep: list[str]) -> DataFrame:
@@ -295,3 +297,9 @@ FROM s JOIN (SELECT DISTINCT ON (seq) * FROM readings) r USING (seq)
 WHERE r.date IS NOT NULL AND r.Occupancy IN (0, 1) AND s.linear_prediction IS NOT NULL
 GROUP BY 1
 """
+
+
+def score_large_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct reading scored by the tree in ``large_tree_nodes``, whatever its size and depth."""
+    rows = distinct_readings(read_table(spark, folder, "readings"), list(FEATURES))
+    return score_by_walking(rows, read_table(spark, folder, "large_tree_nodes"), FEATURES)
