@@ -1,8 +1,8 @@
 """Groups of near-duplicate documents by weighted MinHash of their five-word shingles.
 
 Exact copies count once. Texts that agree in a band of their signatures share a bucket. A bucket is not paired up:
-its hub, the text with the most company in all its buckets, is compared with the others, which joins a group of copies
-in one round. Classes that a bucket still keeps apart are compared in later rounds, through one member each.
+its hub, the text with the most company, is compared with the others, which joins a group of copies in one round. That
+happens in the buckets of a few bands first. In the buckets of all bands, each class then takes part as one member.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from sensorflow.llm.wordhash import word_blocks
 
 #: 32 bands of 8 components: texts of similarity 0.8 share a bucket with probability 0.997, of 0.3 with 0.002.
 BANDS, ROWS = 32, 8
+#: Bands that the first comparison uses.
+FIRST_BANDS = 8
 LEADERS = 16
 
 
@@ -70,41 +72,60 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     ids = docs.schema["doc_id"].dataType.simpleString()
     signed = staged(keyed.mapInArrow(_bands, f"doc_id {ids}, node binary, bands array<long>"), "near_signatures")
     # A text's rows all have the same bands.
-    buckets = signed.select("node", F.explode("bands").alias("band")).distinct()
-    shared = buckets.groupBy("band").agg(F.count(F.lit(1)).alias("company")).where("company > 1")
-    members = staged(buckets.join(shared, "band"), "near_buckets")
-    weight = members.groupBy("node").agg(F.sum("company").alias("weight"))
-    members = staged(members.select("band", "node").join(weight, "node"), "near_members")
-    texts = staged(
-        keyed.select("node", "text").join(weight.select("node"), "node", "left_semi").dropDuplicates(["node"]), "near_texts"
-    )
-
-    def linked(pairs: DataFrame) -> DataFrame:
+    signatures = staged(signed.select("node", "bands").where(F.size("bands") > 0).distinct(), "near_bands")
+
+    def texts_of(nodes: DataFrame) -> DataFrame:
+        found = keyed.select("node", "text").join(nodes.select("node").distinct(), "node", "left_semi")
+        return staged(found.dropDuplicates(["node"]), "near_texts")
+
+    def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
         right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
         joined = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
         return staged(joined.mapInArrow(_similar(similarity), "a binary, b binary"), "near_links")
 
-    hubs = members.groupBy("band").agg(F.max(F.struct("weight", "node"))["node"].alias("a"))
-    stars = members.join(hubs, "band").where("node != a").select("a", F.col("node").alias("b")).distinct()
-    links = linked(staged(stars, "near_pairs"))
+    def stars(members: DataFrame) -> DataFrame:
+        hubs = members.groupBy("band").agg(F.max(F.struct("weight", "node"))["node"].alias("a"))
+        return members.join(hubs, "band").where("node != a").select("a", F.col("node").alias("b")).distinct()
+
+    def apart(members: DataFrame) -> DataFrame:
+        """The heaviest member of each class in each bucket that holds several classes."""
+        heads = members.groupBy("band", "root").agg(F.max(F.struct("weight", "node")).alias("head"))
+        heads = staged(heads.select("band", "root", "head.*"), "near_heads")
+        several = heads.groupBy("band").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
+        return staged(heads.join(several, "band"), "near_apart")
+
+    def with_roots(members: DataFrame, classes: DataFrame) -> DataFrame:
+        return members.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+    # A few bands join most of a large group, so that it enters the other buckets as one class.
+    some = signatures.select("node", F.explode(F.slice("bands", 1, FIRST_BANDS)).alias("band"))
+    shared = some.groupBy("band").agg(F.count(F.lit(1)).alias("company")).where("company > 1")
+    members = staged(some.join(shared, "band"), "near_buckets")
+    weights = staged(members.groupBy("node").agg(F.sum("company").alias("weight")), "near_weights")
+    tested = staged(stars(members.select("band", "node").join(weights, "node")), "near_pairs")
+    links = linked(tested, texts_of(weights))
+    classes = components(links, "near_classes")
+
+    # All bands: what a bucket still keeps apart, first against the bucket's hub.
+    weighed = with_roots(signatures.join(weights, "node", "left").fillna(0, "weight"), classes)
+    heads = apart(weighed.select("node", "root", "weight", F.explode("bands").alias("band")))
+    texts = texts_of(heads)
+    pairs = staged(stars(heads).join(tested, ["a", "b"], "left_anti"), "near_pairs")
+    links, tested = links.unionAll(linked(pairs, texts)), tested.unionAll(pairs)
     classes = components(links, "near_classes")
 
-    # What a bucket still keeps apart: its heaviest member of each class stands for the class.
-    apart = members.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    apart = apart.groupBy("band", "root").agg(F.max(F.struct("weight", "node"))["node"].alias("node"), F.max("weight").alias("weight"))
-    several = apart.groupBy("band").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
+    # Then each class against each other class of its bucket.
+    heads = apart(with_roots(heads.select("band", "node", "weight"), classes))
     place = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("weight"), "node"))
-    apart = staged(apart.join(several, "band").withColumn("place", place), "near_apart")
-    most = apart.agg(F.max("classes")).first()[0] or 0
-    tested = stars
+    heads = staged(heads.withColumn("place", place), "near_places")
+    most = heads.agg(F.max("classes")).first()[0] or 0
     for first in range(1, most, LEADERS):
-        leaders = apart.where(F.col("place").between(first, first + LEADERS - 1))
+        leaders = heads.where(F.col("place").between(first, first + LEADERS - 1))
         leaders = leaders.select("band", F.col("node").alias("a"), F.col("place").alias("led"))
-        pairs = leaders.join(apart, "band").where("place > led").select("a", F.col("node").alias("b")).distinct()
+        pairs = leaders.join(heads, "band").where("place > led").select("a", F.col("node").alias("b")).distinct()
         pairs = staged(pairs.join(tested, ["a", "b"], "left_anti"), "near_pairs")
-        links = links.unionAll(linked(pairs))
-        tested = tested.unionAll(pairs)
+        links, tested = links.unionAll(linked(pairs, texts)), tested.unionAll(pairs)
     if most:
         classes = components(links, "near_classes")
 
