@@ -61,8 +61,13 @@ def value_key(value):
     return F.when(value.isNotNull(), F.concat_ws(":", F.sha2(value, 256), F.length(value).cast("string")))
 
 
-def dedupe_within(messages: DataFrame, minutes: float = 10.0) -> DataFrame:
-    """Messages kept when copies within ``minutes`` of broker time are dropped.
+def keyed_messages(messages: DataFrame) -> DataFrame:
+    """What the ten-minute rule needs of each message: its place, its broker time and the key of its value."""
+    return messages.select("kafka_partition", "kafka_offset", "broker_time", value_key(F.col("value")).alias("value_key"))
+
+
+def judge_copies(keyed: DataFrame, minutes: float = 10.0) -> DataFrame:
+    """Each row of :func:`keyed_messages` with ``kept`` in place of its key.
 
     Broker order is (broker_time, kafka_partition, kafka_offset). A message is
     dropped when the previous message in broker order with the same non-null
@@ -75,17 +80,12 @@ def dedupe_within(messages: DataFrame, minutes: float = 10.0) -> DataFrame:
     last copy in a per-bucket summary: a hot value never lands whole in one task.
     """
     width = int(minutes * 60 * 1_000_000)
-    t = F.unix_micros("broker_time")
     order = F.struct("broker_time", "kafka_partition", "kafka_offset")
-    msgs = messages.select(
-        "kafka_partition",
-        "kafka_offset",
-        "broker_time",
-        value_key(F.col("value")).alias("_k"),
-        F.floor(t / width).alias("_b"),
+    place = ["kafka_partition", "kafka_offset", "broker_time"]
+    nulls = keyed.where(F.col("value_key").isNull()).select(*place, F.lit(True).alias("kept"))
+    vals = keyed.where(F.col("value_key").isNotNull()).select(
+        *place, F.col("value_key").alias("_k"), F.floor(F.unix_micros("broker_time") / width).alias("_b")
     )
-    nulls = msgs.where(F.col("_k").isNull()).select("kafka_partition", "kafka_offset", "broker_time")
-    vals = msgs.where(F.col("_k").isNotNull())
     last = vals.groupBy("_k", "_b").agg(F.max(order).alias("_last")).select(
         "_k", (F.col("_b") + 1).alias("_b"), F.col("_last.broker_time").alias("_prev_bucket")
     )
@@ -96,5 +96,10 @@ def dedupe_within(messages: DataFrame, minutes: float = 10.0) -> DataFrame:
         .withColumn("_prev", F.coalesce("_prev", "_prev_bucket"))
     )
     limit = F.col("broker_time") - F.make_dt_interval(secs=F.lit(minutes * 60.0))
-    kept = judged.where(F.col("_prev").isNull() | (F.col("_prev") < limit))
-    return kept.select("kafka_partition", "kafka_offset", "broker_time").unionByName(nulls)
+    kept = F.col("_prev").isNull() | (F.col("_prev") < limit)
+    return judged.select(*place, kept.alias("kept")).unionByName(nulls)
+
+
+def dedupe_within(messages: DataFrame, minutes: float = 10.0) -> DataFrame:
+    """Messages kept when copies within ``minutes`` of broker time are dropped (see :func:`judge_copies`)."""
+    return judge_copies(keyed_messages(messages), minutes).where("kept").drop("kept")

@@ -12,10 +12,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorflow.functions.messages import judge_messages
 from sensorflow.operators.models import load_models
 from sensorflow.session import use_utc, work_dir
 from sensorflow.sources.topic import read_topic_stream
 from sensorflow.streaming import jobs
+from sensorflow.streaming.dedupe import read_kept, start_dedupe
 
 
 def _setup(spark: SparkSession, folder: str, name: str, starting_offsets=None):
@@ -43,7 +45,11 @@ def _aggregate(spark: SparkSession, folder: str, name: str, build, keys: list[st
 
 def stream_quarantine_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running count and latest broker time of topic messages per verdict."""
-    return _aggregate(spark, folder, "stream_quarantine_counts", jobs.quarantine_counts, ["verdict"])
+    use_utc(spark)
+    judged = judge_messages(read_topic_stream(spark, folder=folder), keep=("broker_time",))
+    name, paths = "quarantine_counts", jobs.StreamPaths(work_dir(spark, "stream_quarantine_counts"))
+    jobs.await_all([jobs.start_aggregate(jobs.quarantine_counts(judged), paths, name)])
+    return jobs.read_latest(spark, paths, name, ["verdict"])
 
 
 def room_occupancy_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,16 +79,12 @@ def stream_confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_dedupe_messages(spark: SparkSession, folder: str, minutes: float = 10.0) -> DataFrame:
-    """Messages kept by the streaming ten-minute dedupe, as committed by its file sink."""
-    from sensorflow.streaming.stateful import dedupe_stream
-
+    """Messages kept when copies within ``minutes`` of broker time are dropped, in whatever order they arrive."""
     use_utc(spark)
     stream = read_topic_stream(spark, folder=folder)
     paths = jobs.StreamPaths(work_dir(spark, "stream_dedupe_messages"))
-    jobs.await_all([jobs.start_append(dedupe_stream(stream, minutes), paths, "kept")])
-    return spark.read.schema(
-        "kafka_partition int, kafka_offset bigint, broker_time timestamp"
-    ).parquet(paths.output("kept"))
+    jobs.await_all([start_dedupe(stream, paths, minutes)])
+    return read_kept(spark, paths)
 
 
 def stream_csv_uploads(spark: SparkSession, folder: str) -> DataFrame:

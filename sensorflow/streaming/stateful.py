@@ -1,17 +1,8 @@
-"""Stateful streaming operators with per-key state in Spark's state store.
+"""CSV upload lines that arrive in any order, with per-file state in Spark's state store.
 
-* ``dedupe_stream``: drops a message when an earlier copy of the same value
-  reached the broker at most N minutes before it. State per value is the broker
-  order of its latest copy; it expires once the watermark passes that copy's
-  time plus N minutes, so state stays bounded by the number of values seen in
-  the last N minutes (plus the watermark delay).
-* ``resolve_upload_shapes``: CSV upload lines can arrive in any order; a line
-  can be read only once its file's header and first data line are known. State
-  per file holds the header, the first data line seen so far, and the lines
-  waiting for the file's shape to be settled.
-
-Both run through ``applyInPandasWithState``; the Python functions only do the
-per-key bookkeeping, and all parsing stays in Spark expressions before and after.
+A line can be read only once its file's header and first data line are known. State per file holds the header, the
+first data line seen so far, and the lines waiting for the file's shape to be settled. The Python function only does
+this bookkeeping; all parsing stays in Spark expressions before and after.
 """
 
 from __future__ import annotations
@@ -20,72 +11,9 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sensorflow.operators.dedupe import value_key
-
-KEPT_SCHEMA = T.StructType(
-    [
-        T.StructField("kafka_partition", T.IntegerType()),
-        T.StructField("kafka_offset", T.LongType()),
-        T.StructField("broker_time", T.TimestampType()),
-    ]
-)
-_DEDUPE_STATE = T.StructType(
-    [
-        T.StructField("last_micros", T.LongType()),
-        T.StructField("last_partition", T.IntegerType()),
-        T.StructField("last_offset", T.LongType()),
-    ]
-)
-
-
-def dedupe_stream(messages: DataFrame, minutes: float = 10.0, watermark: str = "1 hour") -> DataFrame:
-    """Kept messages of a topic stream (see :func:`sensorflow.operators.dedupe.dedupe_within`).
-
-    Copies of one value must arrive in broker order up to the watermark delay;
-    a copy arriving later than that is judged against what the state still holds.
-    """
-    window_micros = int(minutes * 60 * 1_000_000)
-    keyed = messages.select(
-        F.coalesce(value_key(F.col("value")), F.concat(F.lit("null:"), F.col("kafka_partition"), F.lit(":"),
-                                                        F.col("kafka_offset"))).alias("key"),
-        F.col("value").isNull().alias("is_null"),
-        "kafka_partition",
-        "kafka_offset",
-        "broker_time",
-    ).withWatermark("broker_time", watermark)
-
-    def decide(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if pdf.empty:
-            return
-        if bool(pdf["is_null"].iloc[0]):
-            yield pdf[["kafka_partition", "kafka_offset", "broker_time"]]
-            return
-        micros = pdf["broker_time"].astype("datetime64[us]").astype("int64")
-        pdf = pdf.assign(_t=micros).sort_values(["_t", "kafka_partition", "kafka_offset"])
-        prev = state.get[0] if state.exists else None
-        keep = []
-        for t in pdf["_t"]:
-            keep.append(prev is None or prev < t - window_micros)
-            prev = t if prev is None else max(prev, t)
-        last = pdf.iloc[-1]
-        state.update((int(prev), int(last["kafka_partition"]), int(last["kafka_offset"])))
-        expiry = int(prev // 1000) + int(window_micros // 1000)
-        state.setTimeoutTimestamp(max(expiry, state.getCurrentWatermarkMs() + 1))
-        yield pdf.loc[keep, ["kafka_partition", "kafka_offset", "broker_time"]]
-
-    return keyed.groupBy("key").applyInPandasWithState(
-        decide, KEPT_SCHEMA, _DEDUPE_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-
-
 SHAPED_SCHEMA = T.StructType(
     [
         T.StructField("file_id", T.LongType()),

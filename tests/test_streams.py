@@ -116,7 +116,7 @@ def brute_force_dedupe(rows, minutes=10.0):
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 def test_dedupe_within_ten_minutes(spark, scratch, folder_name):
     from sensorflow.operators.dedupe import dedupe_within
-    from sensorflow.streaming.stateful import dedupe_stream
+    from sensorflow.streaming.dedupe import read_kept, start_dedupe
 
     folder = f"{os.environ['TEST_DATA_DIR']}/{folder_name}"
     rows = pq.read_table(f"{folder}/messages.parquet").to_pylist()
@@ -127,9 +127,32 @@ def test_dedupe_within_ten_minutes(spark, scratch, folder_name):
     _split_topic(folder, topic, 1)
     paths = jobs.StreamPaths(f"{scratch}/out")
     stream = read_topic_stream(spark, folder=topic)
-    jobs.await_all([jobs.start_append(dedupe_stream(stream), paths, "kept")])
-    got = {(r[0], r[1]) for r in spark.read.parquet(paths.output("kept")).collect()}
-    assert got == want
+    jobs.await_all([start_dedupe(stream, paths)])
+    assert {(r[0], r[1]) for r in read_kept(spark, paths).collect()} == want
+
+
+def test_dedupe_of_messages_that_arrive_out_of_order(spark, scratch):
+    """One file a micro-batch, not in order of time, with a stop between; made-up values near the ends of hours."""
+    import datetime as dt
+
+    from sensorflow.functions.schema import MESSAGES_SCHEMA
+    from sensorflow.streaming.dedupe import read_kept, start_dedupe
+
+    start = dt.datetime(2026, 5, 1, 12, tzinfo=dt.timezone.utc)
+    sent = [(0, b"a"), (-4, b"a"), (-11, b"a"), (-130, b"b"), (-135, None), (-136, None), (3, b"c"), (-5, b"c"), (-300, b"a")]
+    rows = [
+        {"topic": "t", "kafka_partition": 0, "kafka_offset": i, "broker_time": start + dt.timedelta(minutes=m), "msg_key": None, "value": v}
+        for i, (m, v) in enumerate(sent)
+    ]
+    topic, paths = f"{scratch}/topic", jobs.StreamPaths(f"{scratch}/out")
+    for some in (rows[:4], rows[4:]):
+        for row in some:
+            spark.createDataFrame([row], MESSAGES_SCHEMA).coalesce(1).write.mode("append").parquet(topic)
+        stream = read_topic_stream(spark, folder=topic, table=None, max_files_per_trigger=1)
+        jobs.await_all([start_dedupe(stream, paths)])
+    got = read_kept(spark, paths).collect()
+    assert len(got) == len({(r[0], r[1]) for r in got})
+    assert {(r[0], r[1]) for r in got} == brute_force_dedupe(rows)
 
 
 def test_csv_stream_equals_batch_whatever_the_arrival_order(spark, scratch, sf001):
