@@ -2,10 +2,11 @@
 
 A message value is the UTF-8 text of one point object, either standard JSON or
 the single-quoted form that Python's ``str(dict)`` produces. Parsing runs in the
-JVM with ``from_json`` against the declared point schema. A few cases that the
-permissive JSON reader accepts but that are not one well-formed point object are
-caught by regular expressions on the raw text, so the whole check stays in
-native Spark expressions.
+JVM with ``from_json`` against the declared point schema. That reader stops after
+the first object and turns numbers into text where text is declared. So the value
+is read as the only element of an array with a member after it, which trailing text
+breaks, and the kinds of its members are read from a second, untyped parse where a
+regular expression finds a doubtful one.
 """
 
 from __future__ import annotations
@@ -18,7 +19,11 @@ from sensorflow.functions.columns import finite_or_null, is_finite
 from sensorflow.functions.schema import CORRUPT_COLUMN, FEATURES, LABEL, POINT_MESSAGE_SCHEMA, ROOM
 
 _PARSE_SCHEMA = T.StructType(
-    POINT_MESSAGE_SCHEMA.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())]
+    [
+        T.StructField("points", T.ArrayType(POINT_MESSAGE_SCHEMA)),
+        T.StructField("end", T.BooleanType()),
+        T.StructField(CORRUPT_COLUMN, T.StringType()),
+    ]
 )
 
 JSON_READ_OPTIONS = {
@@ -28,11 +33,20 @@ JSON_READ_OPTIONS = {
     "allowNonNumericNumbers": "true",
 }
 
+KIND_READ_OPTIONS = {k: v for k, v in JSON_READ_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
+
 _NUMERIC_MEMBERS = "|".join(FEATURES + (LABEL,))
 _TEXT_MEMBERS = "measurement|time|" + ROOM
-# A numeric member given as a quoted string ('0.0', "NaN"): the wrong kind.
+_TEXT_PATHS = ("measurement", "time", f"tags.{ROOM}")
+_NUMERIC_PATHS = (f"tags.{LABEL}", *[f"fields.{f}" for f in FEATURES])
+# The members that are read, of any kind.
+_KINDS_SCHEMA = (
+    f"measurement variant, time variant, tags struct<{ROOM}: variant, {LABEL}: variant>, "
+    f"fields struct<{', '.join(f'{f}: variant' for f in FEATURES)}>"
+)
+# A numeric member given as a quoted string ('0.0', "NaN"): the wrong kind, if it is one that is read.
 _QUOTED_NUMBER = rf"""(['"])({_NUMERIC_MEMBERS})\1\s*:\s*['"]"""
-# A text member given as a number, boolean, object or array: the wrong kind.
+# A text member given as a number, boolean, object or array: likewise.
 _UNQUOTED_TEXT = rf"""(['"])({_TEXT_MEMBERS})\1\s*:\s*(?!['"\s]|null\s*[,}}])"""
 # Non-numeric tokens beyond NaN, Infinity and -Infinity.
 _EXTRA_NON_NUMERIC = r""":\s*(\+Infinity|[+-]INF|[+-]NaN)\s*[,}\]]"""
@@ -63,6 +77,20 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(_ISO_INSTANT), F.try_to_timestamp(text))
 
 
+def _wrong_kind() -> Column:
+    """Whether a member of ``_kinds`` holds text in place of a number, or anything else in place of text."""
+
+    def kind(path: str) -> Column:
+        return F.coalesce(F.schema_of_variant(F.col(f"_kinds.{path}")), F.lit("VOID"))
+
+    wrong = F.lit(False)
+    for path in _TEXT_PATHS:
+        wrong = wrong | ~kind(path).isin("STRING", "VOID")
+    for path in _NUMERIC_PATHS:
+        wrong = wrong | (kind(path) == "STRING")
+    return wrong
+
+
 def parse_point_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse every message into the point envelope, flagging unreadable ones.
 
@@ -80,20 +108,23 @@ def parse_point_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> Dat
         empty.alias("empty"),
         F.is_valid_utf8(raw).alias("_utf8"),
         raw.alias("_raw"),
-    ).select(
-        "*",
-        F.from_json(F.when(F.col("_utf8"), F.col("_raw")), _PARSE_SCHEMA, JSON_READ_OPTIONS).alias(
-            "_p"
-        ),
     )
     raw_c = F.col("_raw")
+    doubtful = F.col("_utf8") & (raw_c.rlike(_QUOTED_NUMBER) | raw_c.rlike(_UNQUOTED_TEXT))
+    wrapped = F.when(F.col("_utf8"), F.concat(F.lit('{"points":['), raw_c, F.lit('],"end":true}')))
+    staged = staged.select(
+        "*",
+        F.from_json(wrapped, _PARSE_SCHEMA, JSON_READ_OPTIONS).alias("_w"),
+        F.when(doubtful, F.from_json(raw_c, _KINDS_SCHEMA, KIND_READ_OPTIONS)).alias("_kinds"),
+    ).withColumn("_p", F.try_element_at("_w.points", F.lit(1)))
     malformed = ~F.col("empty") & (
         ~F.col("_utf8")
         | F.col("_p").isNull()
-        | F.col(f"_p.{CORRUPT_COLUMN}").isNotNull()
+        | F.col(f"_w.{CORRUPT_COLUMN}").isNotNull()
+        | F.col("_w.end").isNull()
+        | (F.size("_w.points") != 1)
         | ~raw_c.rlike(_ONE_OBJECT)
-        | raw_c.rlike(_QUOTED_NUMBER)
-        | raw_c.rlike(_UNQUOTED_TEXT)
+        | _wrong_kind()
         | raw_c.rlike(_EXTRA_NON_NUMERIC)
     )
     staged = staged.withColumn("malformed", F.coalesce(malformed, F.lit(False)))

@@ -89,3 +89,33 @@ def test_verdicts_of_hand_made_messages(spark):
     got = {r["kafka_offset"]: r["verdict"] for r in judge_messages(df).collect()}
     wrong = [(CASES[i][0], CASES[i][1], got[i]) for i in range(len(CASES)) if got[i] != CASES[i][1]]
     assert not wrong, wrong
+
+
+def test_members_are_judged_by_their_place(spark):
+    """Made-up messages: text after the object, and members of other kinds in places that are not read."""
+    fields = "'Temperature': 21.0, 'Humidity': 30.0, 'Light': 0.0, 'CO2': 400.0, 'HumidityRatio': 0.004"
+    tags, time = "'tags': {'Occupancy': 1.0, 'room': 'r'}", "'time': '2026-05-01T00:00:00Z'"
+    good = f"{{'measurement': 'm', {tags}, 'fields': {{{fields}}}, {time}}}"
+    cases = [
+        (good, "valid"),
+        (f" {good}\n", "valid"),
+        (good.replace("0.004", "0.004, 'time': 5"), "valid"),
+        (good.replace("'measurement'", "'meta': {'CO2': 'x'}, 'measurement'"), "valid"),
+        (good.replace("'measurement'", "'more': [1, {'room': 2}], 'measurement'"), "valid"),
+        (good + " {'a': 1}", "malformed"),
+        (good + " junk }", "malformed"),
+        (good + "]}", "malformed"),
+        (good + ", " + good, "malformed"),
+        (f"[{good}]", "malformed"),
+        (good.replace("400.0", "'NaN'"), "malformed"),
+        (good.replace("400.0", "'400'"), "malformed"),
+        (good.replace("400.0", "NaN"), "non_finite_feature"),
+        (good.replace("'r'", "7"), "malformed"),
+        (good.replace("'r'", "{}"), "malformed"),
+        (good.replace("'r'", "null"), "valid"),
+        (good.replace("'m'", "5"), "malformed"),
+    ]
+    rows = [(0, i, text.encode()) for i, (text, _) in enumerate(cases)]
+    messages = spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, value binary")
+    got = {r.kafka_offset: r.verdict for r in judge_messages(messages).collect()}
+    assert [(text, got[i]) for i, (text, _) in enumerate(cases)] == cases
