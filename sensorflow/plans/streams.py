@@ -83,7 +83,7 @@ def stream_dedupe_messages(spark: SparkSession, folder: str, minutes: float = 10
     use_utc(spark)
     stream = read_topic_stream(spark, folder=folder)
     paths = jobs.StreamPaths(work_dir(spark, "stream_dedupe_messages"))
-    jobs.await_all([start_dedupe(stream, paths, minutes)])
+    jobs.await_all([start_dedupe(stream, paths, minutes, stretch_minutes=24 * 60)])
     return read_kept(spark, paths)
 
 

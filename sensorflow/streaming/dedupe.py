@@ -17,15 +17,23 @@ DECIDED_SCHEMA = "kafka_partition int, kafka_offset long, broker_time timestamp,
 
 
 def start_dedupe(
-    messages: DataFrame, paths: StreamPaths, minutes: float = 10.0, available_now: bool = True, interval: str = "30 seconds"
+    messages: DataFrame,
+    paths: StreamPaths,
+    minutes: float = 10.0,
+    stretch_minutes: float = 60.0,
+    available_now: bool = True,
+    interval: str = "30 seconds",
 ):
     """Start the deduplicating stream; :func:`read_kept` gives its current result.
 
-    A micro-batch first appends its keys, then replaces the decisions of its own stretches of broker time (an hour, or
-    ``minutes`` if that is longer) and of those that follow them. A batch that is repeated after a failure adds second
-    copies of the same keys, which count once. The driver holds the numbers of the stretches that one batch reaches.
+    A micro-batch first appends its keys, then replaces the decisions of its own stretches of broker time and of those
+    that follow them. A batch that is repeated after a failure adds second copies of the same keys, which count once.
+
+    A stretch lasts ``stretch_minutes``, or ``minutes`` if that is longer, and is a folder of both tables: keep it short
+    for a stream that runs on, so that a batch replaces little, and longer for one that catches up on months. All runs
+    on the same ``paths`` need the same length. The driver holds the numbers of the stretches that one batch reaches.
     """
-    width = int(max(60.0, minutes) * 60_000_000)
+    width = int(max(stretch_minutes, minutes) * 60_000_000)
     arrived, decided = paths.output("arrived"), paths.output("decided")
 
     def decide(batch: DataFrame, batch_id: int) -> None:
@@ -44,9 +52,9 @@ def start_dedupe(
         seen = spark.read.schema(ARRIVED_SCHEMA).parquet(arrived).where(F.col("stretch").isin(needed))
         judged = judge_copies(seen.drop("stretch").distinct(), minutes).withColumn("stretch", stretch)
         # Dropped messages stay as rows, so a stretch never becomes empty and is always replaced.
-        judged.where(F.col("stretch").isin(renewed)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("stretch").parquet(decided)
+        renewed_rows = judged.where(F.col("stretch").isin(renewed)).hint("rebalance", F.col("stretch"))
+        writer = renewed_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("stretch").parquet(decided)
 
     writer = messages.writeStream.option("checkpointLocation", paths.checkpoint("dedupe")).foreachBatch(decide)
     return _trigger(writer, available_now, interval).start()
