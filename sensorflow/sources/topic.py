@@ -139,7 +139,9 @@ def publish(
 
     Kafka sends are retried by the producer (``kafka.retries``); a send that
     still fails fails the job instead of being dropped. The folder transport
-    appends Parquet files in the topic's layout.
+    appends Parquet files in the topic's layout; its offsets go on after the
+    largest one in the folder, so a reader that resumes by offset misses none.
+    One job at a time may publish to a folder.
     """
     cols = [F.col("value").cast("binary").alias("value")]
     if key is not None:
@@ -155,10 +157,19 @@ def publish(
         return
     if folder is None:
         raise ValueError("give kafka_options or a folder for the topic")
+    try:
+        stored = df.sparkSession.read.schema(MESSAGES_SCHEMA).parquet(folder)
+        last = stored.agg(F.max("kafka_offset")).first()[0]
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None
+    # The lower 33 bits of the id number the rows of a partition.
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     out = df.select(
         F.lit(topic).alias("topic"),
         F.spark_partition_id().alias("kafka_partition"),
-        F.monotonically_increasing_id().alias("kafka_offset"),
+        (row + F.lit(0 if last is None else last + 1)).alias("kafka_offset"),
         F.current_timestamp().alias("broker_time"),
         (F.col(key).cast("binary") if key else F.lit(None).cast("binary")).alias("msg_key"),
         F.col("value").cast("binary").alias("value"),

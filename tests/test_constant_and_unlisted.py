@@ -1,10 +1,11 @@
-"""Constant features, positions outside a model, and topic offsets that leave partitions out."""
+"""Constant features, positions outside a model, unfinished fits, and topic offsets that are left out or go on."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from sensorflow.operators.training import scaler_stats
+from sensorflow.operators.training import NotConvergedError, fit_logistic, scaler_stats
 from sensorflow.plans.readings import feature_correlations
-from sensorflow.sources.topic import next_start_offsets, read_topic_stream, record_offsets
+from sensorflow.sources.topic import next_start_offsets, publish, read_topic_stream, record_offsets
 
 
 def test_constant_feature_gets_scale_one(spark):
@@ -34,3 +35,18 @@ def test_partitions_without_a_start_are_read_whole(spark, sf0001, scratch):
     query.trigger(availableNow=True).start(f"{scratch}/out").awaitTermination()
     expected = spark.read.parquet(f"{sf0001}/messages.parquet").where("kafka_partition != 0").count()
     assert spark.read.parquet(f"{scratch}/out").count() == expected > 0
+
+
+def test_a_second_publish_continues_the_offsets(spark, scratch):
+    rows = spark.range(10).selectExpr("cast(id as string) AS value").repartition(3)
+    for times in (1, 2):
+        publish(rows, "points", folder=f"{scratch}/topic")
+        places = spark.read.parquet(f"{scratch}/topic").select("kafka_partition", "kafka_offset").collect()
+        assert len(set(places)) == 10 * times
+
+
+def test_a_fit_that_stops_early_fails(spark):
+    rows = spark.createDataFrame([(float(i), int(i > 3 or i == 1)) for i in range(8)], "x double, label int")
+    with pytest.raises(NotConvergedError):
+        fit_logistic(rows, {"x": 0.0}, {"x": 1.0}, ("x",), max_newton=1)
+    assert fit_logistic(rows, {"x": 0.0}, {"x": 1.0}, ("x",)).weights[0] > 0
