@@ -12,7 +12,7 @@ from sensorflow.llm.benchmark_leaks import benchmark_leaks
 from sensorflow.llm.line_quality import clean_lines
 from sensorflow.llm.near_duplicates import without_near_duplicates
 from sensorflow.llm.source_mix import mix_sources
-from sensorflow.llm.tables import WORD, staged, tokenizer_path
+from sensorflow.llm.tables import WORD, staged, text_key, tokenizer_path
 from sensorflow.llm.token_files import read_token_files, write_token_files
 from sensorflow.session import work_dir
 from sensorflow.sources.tables import read_table
@@ -34,9 +34,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of the benchmark."""
-    found = benchmark_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    found = found.select(F.col("doc_id").alias("_leaked"))
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_leaked")), "left_anti")
+    # Ids may be null or repeat, so that the search names each document by id and text.
+    keyed = docs.withColumn("_key", F.struct(F.col("doc_id").alias("id"), text_key().alias("text")))
+    found = benchmark_leaks(keyed.select(F.col("_key").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    found = found.select(F.col("doc_id.id").alias("_id"), F.col("doc_id.text").alias("_text")).distinct()
+    leaked = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key.text") == F.col("_text"))
+    return keyed.join(found, leaked, "left_anti").select(*docs.columns)
 
 
 def source_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

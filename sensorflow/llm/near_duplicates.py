@@ -11,12 +11,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorflow.llm.bag_minhash import band_keys, overlap, shingles, signatures
 from sensorflow.llm.components import components
-from sensorflow.llm.tables import documents, staged
+from sensorflow.llm.tables import documents, staged, text_key
 from sensorflow.llm.wordhash import word_blocks
 
 #: 32 bands of 8 components: texts of similarity 0.8 share a bucket with probability 0.997, of 0.3 with 0.002.
@@ -26,11 +26,6 @@ FIRST_BANDS = 8
 LEADERS = 16
 
 
-def _text_key() -> Column:
-    """Names a text by its content."""
-    return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
-
-
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
@@ -61,14 +56,16 @@ def _similar(least: float):
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """``doc_id``, ``class_id`` (the smallest id in its group) and ``node`` (names the text) for each row of ``docs``.
+    """``doc_id``, ``class_id`` (the smallest id in its group), ``node`` and ``root`` for each row of ``docs``.
+
+    ``node`` names the text and ``root`` the group, also where ids are null or repeat.
 
     Documents belong together when their texts are equal or a chain of texts links them, each similar to the next: the
     multisets of their five-word shingles, A-Z in lower case, overlap by ``similarity`` or more. A text of fewer words is
     one shingle. Texts without words, null counting as empty, only match equal ones. Null ids come after all others
     and name a class only when it has no other. Repeated rows are copies of each other.
     """
-    keyed = docs.select("doc_id", _text_key().alias("node"), "text")
+    keyed = docs.select("doc_id", text_key().alias("node"), "text")
     ids = docs.schema["doc_id"].dataType.simpleString()
     signed = staged(keyed.mapInArrow(_bands, f"doc_id {ids}, node binary, bands array<long>"), "near_signatures")
     # A text's rows all have the same bands.
@@ -131,15 +128,17 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     rows = signed.select("doc_id", "node").join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = rows.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    return rows.join(names, "root").select("doc_id", "class_id", "node")
+    return rows.join(names, "root").select("doc_id", "class_id", "node", "root")
 
 
 def without_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``docs`` with one row of each group of near duplicates, that of the smallest id; all columns stay."""
     groups = near_duplicates(docs, similarity)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy("class_id").agg(F.min("node").alias("_node"))
-    keyed = docs.withColumn("_key", _text_key())
-    same = (F.col("_key") == F.col("_node")) & F.col("doc_id").eqNullSafe(F.col("class_id"))
+    # Ids may be null or repeat, so that only the root names a group. Null ids come last.
+    first = groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node")).alias("first"))
+    first = first.select(F.col("first.doc_id").alias("_id"), F.col("first.node").alias("_node"))
+    keyed = docs.withColumn("_key", text_key())
+    same = (F.col("_key") == F.col("_node")) & F.col("doc_id").eqNullSafe(F.col("_id"))
     return keyed.join(first, same).dropDuplicates(["_key"]).select(*docs.columns)
 
 

@@ -26,6 +26,11 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
 
 
+def text_key() -> Column:
+    """Names the text of a row by its content; null counts as empty."""
+    return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
+
+
 def staged(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once as a table below the shared checkpoint folder and read back.
 
