@@ -1,7 +1,7 @@
 """Secret scanning through layers of encoding.
 
 A worklist starts with the text itself. Each layer is scanned, then unwrapped: percent escapes, Unicode escapes,
-base64 runs, and what those hold compressed. New layers join the list until none is left; a layer seen before is
+base64 runs, also over several lines, and what those hold compressed. New layers join the list until none is left; a layer seen before is
 skipped, which ends cycles. Every character of a layer knows the place in the text it came from, so that a find in
 any depth is reported as a span of the text.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import binascii
 import bz2
+import itertools
 import re
 import zlib
 from collections.abc import Iterator
@@ -31,6 +32,9 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2})+")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Base64 runs on lines of their own, or with text only before the first and after the last.
+LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]+)+={0,2}")
+PIECE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 #: A compressed layer is inflated up to this many bytes; larger ones count as oversized.
 MAX_LAYER = 1 << 26
 
@@ -127,53 +131,92 @@ def _escapes(run: str) -> list[tuple[str, int, int]] | None:
     return out
 
 
-def _inflated(raw: bytes, limit: int) -> tuple[bytes | None, bool]:
-    """What gzip, zlib or bzip2 data hold, and whether that is more than ``limit`` bytes."""
+def _inflated(raw: bytes, limit: int) -> tuple[bytes | None, bool, bool]:
+    """What gzip, zlib or bzip2 data hold, whether that is more than ``limit`` bytes, and whether the data are complete."""
     if raw[:3] == b"BZh":
         reader = bz2.BZ2Decompressor()
     elif raw[:2] == b"\x1f\x8b" or len(raw) > 2 and raw[0] == 0x78 and (raw[0] * 256 + raw[1]) % 31 == 0:
         reader = zlib.decompressobj(47)
     else:
-        return None, False
+        return None, False, False
     try:
         out = reader.decompress(raw, limit + 1)
     except (OSError, zlib.error):
-        return None, False
-    return (None, True) if len(out) > limit else (out, False)
+        return None, False, False
+    return (None, True, False) if len(out) > limit else (out, False, reader.eof)
+
+
+def _wrapped(text: str) -> Iterator[list[tuple[int, int]]]:
+    """The lines, as start and end, of each base64 run that may go on over line ends.
+
+    All lines but the last are full: equally long, or the first begins after other text and ends in the same column.
+    Whether that text, or what follows the last full line, belongs to the run shows only when it is decoded, so
+    each reading is given, those with the first line before the others and those with the last line after.
+    """
+    for m in LINES.finditer(text):
+        lines = [p.span() for p in PIECE.finditer(text, m.start(), m.end())]
+        sizes = [end - start for start, end in lines]
+        columns = [end - text.rfind("\n", 0, start) for start, end in lines]
+        first = 0
+        while first < len(lines):
+            last = first + 1
+            while last < len(lines) and sizes[last] == sizes[first]:
+                last += 1
+            if sizes[first] >= 16:
+                begins = [first]
+                if first and sizes[first - 1] < sizes[first] and columns[first - 1] == columns[first]:
+                    begins.insert(0, first - 1)
+                # A word after the run can be as long as its lines.
+                ends = [last - 1, last] if last - first > 1 else [last]
+                if last < len(lines) and sizes[last] < sizes[first]:
+                    ends.append(last + 1)
+                yield from (lines[a:b] for a in begins for b in ends if b - a > 1)
+            first = last
 
 
 def unwrap(layer: Layer, limit: int = MAX_LAYER) -> tuple[list[Layer], int]:
     """The layers directly below this one, and how many were too large to inflate."""
-    below, oversized = [], 0
+    below, partial, oversized, whole = [], [], set(), set()
     if "%" in layer.text:
         below.append(_replaced(layer, PERCENT, _percent))
     if "\\" in layer.text:
         below.append(_replaced(layer, ESCAPE, _escapes))
-    for m in BASE64.finditer(layer.text):
-        run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
+    # Each line is also read alone: a list of short runs looks like a wrapped one.
+    for lines in itertools.chain(_wrapped(layer.text), ([m.span()] for m in BASE64.finditer(layer.text))):
+        if lines[0][0] in whole:
+            continue
+        run = "".join(layer.text[a:b] for a, b in lines).rstrip("=").replace("-", "+").replace("_", "/")
         try:
             raw = base64.b64decode(run + "=" * (-len(run) % 4))
         except binascii.Error:
             continue
         text = _readable(raw)
         if text is not None:
+            places = range(*lines[0]) if len(lines) == 1 else [i for line in lines for i in range(*line)]
             starts, ends, at = [], [], 0
             for c in text:
                 n = len(c.encode())
-                first, last = m.start() + at // 3 * 4, min(m.start() + (at + n + 2) // 3 * 4, m.end())
-                s, e = layer.span(first, last)
+                s, e = layer.span(places[at // 3 * 4], places[min((at + n + 2) // 3 * 4, len(places)) - 1] + 1)
                 starts.append(s)
                 ends.append(e)
                 at += n
             below.append(Layer(text, starts, ends))
             continue
-        out, over = _inflated(raw, limit)
-        oversized += over
+        out, over, complete = _inflated(raw, limit)
+        if over:
+            oversized.add(lines[0][0])
+        if complete:  # no other reading of these lines can be meant
+            whole.update(start for start, _ in lines)
         text = _readable(out) if out else None
         if text is not None:
-            s, e = layer.span(m.start(), m.end())
-            below.append(Layer(text, [s] * len(text), [e] * len(text)))
-    return [x for x in below if x], oversized
+            s, e = layer.span(lines[0][0], lines[-1][1])
+            found = Layer(text, [s] * len(text), [e] * len(text))
+            if complete:
+                below.append(found)
+            else:
+                partial.append((lines[0][0], found))
+    below += [found for start, found in partial if start not in whole]
+    return [x for x in below if x], len(oversized)
 
 
 def scan(text: str | None, limit: int = MAX_LAYER) -> tuple[list[Span], list[Span], int]:
