@@ -2,7 +2,9 @@
 
 Exact copies count once. Texts that agree in a band of their signatures share a bucket. A bucket is not paired up:
 its hub, the text with the most company, is compared with the others, which joins a group of copies in one round. That
-happens in the buckets of a few bands first. In the buckets of all bands, each class then takes part as one member.
+happens in the buckets of a few bands first. In the buckets of all bands, each class then takes part as one member, its
+head. Where two heads differ, the other members of both classes are compared too, except those whose distances to their
+heads prove them different: one minus the similarity is a metric, so that the triangle inequality holds.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ BANDS, ROWS = 32, 8
 #: Bands that the first comparison uses.
 FIRST_BANDS = 8
 LEADERS = 16
+#: Parts in which the members of two classes are paired.
+BLOCKS = 8
 
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,22 +41,57 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), bands], names=["doc_id", "node", "bands"])
 
 
-def _similar(least: float):
-    """Keeps the pairs whose texts, ``text_a`` and ``text_b``, overlap by ``least`` or more."""
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The overlap of each pair's texts, ``text_a`` and ``text_b``."""
+    for batch in batches:
+        sides = []
+        for column in (2, 3):
+            side = []
+            for block in word_blocks(batch.column(column)):
+                keys, at = shingles(block)
+                side += np.split(keys, at[1:-1])
+            sides.append(side)
+        found = pa.array([overlap(a, b) for a, b in zip(*sides)], pa.float64())
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), found], names=["a", "b", "overlap"])
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("node"))
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sides = []
-            for column in (2, 3):
-                side = []
-                for block in word_blocks(batch.column(column)):
-                    keys, at = shingles(block)
-                    side += np.split(keys, at[1:-1])
-                sides.append(side)
-            mask = pa.array([overlap(a, b) >= least for a, b in zip(*sides)], pa.bool_())
-            yield batch.select([0, 1]).filter(mask)
 
-    return keep
+def _undecided(members: DataFrame, heads: DataFrame, tested: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of different classes in a bucket that may be similar although their heads are not.
+
+    ``members`` has each text (``b``) of a ``band`` with the head of its class there (``a``), ``heads`` the heads by
+    ``place``. Both kinds of pairs are in ``tested``.
+    """
+    apart = tested.groupBy("a", "b").agg((1 - F.max("overlap")).alias("apart"))
+    far = members.join(apart, ["a", "b"], "left").select("band", F.col("a").alias("head"), F.col("b").alias("node"), "apart")
+    far = staged(far.fillna(0.0, "apart"), "near_distances")  # a head is at no distance from itself
+    widths = far.groupBy("band", "head").agg(F.max("apart").alias("width"))
+    sides = heads.select("band", F.col("node").alias("head"), "place").join(widths, ["band", "head"])
+    sides = sides.join(classes.select(F.col("node").alias("head"), "root"), "head", "left")
+    sides = staged(sides.withColumn("root", F.coalesce("root", "head")), "near_widths")
+
+    def named(table: DataFrame, side: str) -> DataFrame:
+        return table.select("band", *(F.col(c).alias(f"{c}_{side}") for c in table.columns if c != "band"))
+
+    # Two members are at least as far apart as the heads less both distances to them. Rounding gets some leeway.
+    wide, every = named(sides.where("width > 0"), "a"), named(sides, "b")
+    met = wide.join(every, "band").where("root_a != root_b AND (width_b = 0 OR place_a < place_b)")
+    first = F.col("place_a") < F.col("place_b")  # the order in which heads were compared
+    met = met.withColumn("a", F.when(first, F.col("head_a")).otherwise(F.col("head_b")))
+    met = met.withColumn("b", F.when(first, F.col("head_b")).otherwise(F.col("head_a"))).join(apart, ["a", "b"])
+    met = met.withColumn("reach", F.col("apart") - (1 - similarity) - 1e-9).where("width_a + width_b >= reach")
+    met = met.select("band", "head_a", "head_b", "width_b", "reach")
+    left = met.join(named(far, "a"), ["band", "head_a"]).where("apart_a + width_b >= reach")
+    left = left.withColumn("block", F.pmod(F.xxhash64("node_a"), F.lit(BLOCKS)))
+    right = met.select("band", "head_b").distinct().join(named(far, "b"), ["band", "head_b"])
+    right = right.withColumn("block", F.explode(F.expr(f"sequence(0L, {BLOCKS - 1}L)")))
+    pairs = left.join(right, ["band", "head_b", "block"]).where("apart_a + apart_b >= reach")
+    pairs = pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
+    known = apart.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return pairs.join(known, ["a", "b"], "left_anti")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -75,11 +114,14 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         found = keyed.select("node", "text").join(nodes.select("node").distinct(), "node", "left_semi")
         return staged(found.dropDuplicates(["node"]), "near_texts")
 
-    def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    def compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
         right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
         joined = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
-        return staged(joined.mapInArrow(_similar(similarity), "a binary, b binary"), "near_links")
+        return staged(joined.mapInArrow(_compared, "a binary, b binary, overlap double"), "near_overlaps")
+
+    def classes_of(tested: DataFrame) -> DataFrame:
+        return components(tested.where(F.col("overlap") >= similarity).select("a", "b"), "near_classes")
 
     def stars(members: DataFrame) -> DataFrame:
         hubs = members.groupBy("band").agg(F.max(F.struct("weight", "node"))["node"].alias("a"))
@@ -100,17 +142,17 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     shared = some.groupBy("band").agg(F.count(F.lit(1)).alias("company")).where("company > 1")
     members = staged(some.join(shared, "band"), "near_buckets")
     weights = staged(members.groupBy("node").agg(F.sum("company").alias("weight")), "near_weights")
-    tested = staged(stars(members.select("band", "node").join(weights, "node")), "near_pairs")
-    links = linked(tested, texts_of(weights))
-    classes = components(links, "near_classes")
+    pairs = staged(stars(members.select("band", "node").join(weights, "node")), "near_pairs")
+    tested = compared(pairs, texts_of(weights))
+    classes = classes_of(tested)
 
     # All bands: what a bucket still keeps apart, first against the bucket's hub.
     weighed = with_roots(signatures.join(weights, "node", "left").fillna(0, "weight"), classes)
     heads = apart(weighed.select("node", "root", "weight", F.explode("bands").alias("band")))
     texts = texts_of(heads)
     pairs = staged(stars(heads).join(tested, ["a", "b"], "left_anti"), "near_pairs")
-    links, tested = links.unionAll(linked(pairs, texts)), tested.unionAll(pairs)
-    classes = components(links, "near_classes")
+    tested = tested.unionAll(compared(pairs, texts))
+    classes = classes_of(tested)
 
     # Then each class against each other class of its bucket.
     heads = apart(with_roots(heads.select("band", "node", "weight"), classes))
@@ -122,9 +164,19 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         leaders = leaders.select("band", F.col("node").alias("a"), F.col("place").alias("led"))
         pairs = leaders.join(heads, "band").where("place > led").select("a", F.col("node").alias("b")).distinct()
         pairs = staged(pairs.join(tested, ["a", "b"], "left_anti"), "near_pairs")
-        links, tested = links.unionAll(linked(pairs, texts)), tested.unionAll(pairs)
+        tested = tested.unionAll(compared(pairs, texts))
     if most:
-        classes = components(links, "near_classes")
+        # Last the other members of classes whose heads differ.
+        members = with_roots(signatures, classes).select("root", F.col("node").alias("b"), F.explode("bands").alias("band"))
+        members = members.join(heads.select("band", "root", F.col("node").alias("a")), ["band", "root"])
+        members = staged(members.select("band", "a", "b"), "near_members")
+        classes = classes_of(tested)
+        pairs = members.where("a != b").select("a", "b").distinct().join(tested, ["a", "b"], "left_anti")
+        pairs = staged(pairs, "near_pairs")
+        tested = tested.unionAll(compared(pairs, texts_of(_ends(pairs))))
+        pairs = staged(_undecided(members, heads, tested, classes, similarity), "near_pairs")
+        tested = tested.unionAll(compared(pairs, texts_of(_ends(pairs))))
+        classes = classes_of(tested)
 
     rows = signed.select("doc_id", "node").join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = rows.groupBy("root").agg(F.min("doc_id").alias("class_id"))
