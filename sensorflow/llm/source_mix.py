@@ -83,7 +83,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_r
     sums = running_totals(ranked, ["_ratio", "source"], ["_cap", "_w"], "mix_levels")
     totals = sizes.agg(F.sum("source_size").cast("double").alias("_all")).crossJoin(ranked.agg(F.sum("_w").alias("_weights")))
     level = (F.col("_all") - F.col("before__cap")) / (F.col("_weights") - F.col("before__w"))
-    first = sums.crossJoin(F.broadcast(totals)).where(level <= F.col("_ratio")).agg(F.min_by(level, "_ratio").alias("_level"))
+    first = sums.crossJoin(F.broadcast(totals)).where(level <= F.col("_ratio")).agg(F.max(level).alias("_level"))
     return ranked.crossJoin(F.broadcast(first)).select(
         "source", "source_size", F.least("_cap", F.coalesce(F.col("_level") * F.col("_w"), F.col("_cap"))).alias("target")
     )
@@ -97,9 +97,12 @@ def mix_sources(
     ``docs`` has ``doc_id``, ``source`` and ``size`` (its length in words). Adds ``source_size``, ``target`` and
     ``copies``: 0 to ``max_repeats``. A source's taken words differ from its target by less than one document.
     Null sources form one source. Documents without words are never taken. Rows that repeat an id count as documents
-    of their own. Other columns pass through. The choice depends only on the rows and ``seed``, so reruns agree.
+    of their own. Other columns pass through, but for those named like the added ones, which are replaced. The choice depends only on the rows and ``seed``, so reruns agree.
     """
-    docs = staged(docs, "mix_documents")
+    added = ("source_size", "target", "copies")
+    others = [c for c in docs.columns if c not in ("doc_id", "source", "size", *added)]
+    row = F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others)])
+    docs = staged(docs.select("doc_id", "source", "size", row.alias("_row")), "mix_documents")
     counts = staged(docs.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")), "mix_lengths")
     sizes = counts.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
     targets = staged(source_targets(sizes, weights, max_repeats), "mix_targets")
@@ -124,7 +127,7 @@ def mix_sources(
         ranked.join(chosen, F.col("source").eqNullSafe(F.col("_cs")) & (F.col("size") == F.col("_cz")), "left")
         .join(goals, F.col("source").eqNullSafe(F.col("_ts")), "left")
         .withColumn("copies", F.coalesce(F.col("rounds") + (F.col("_rank") <= F.col("extra")).cast("int"), F.lit(0)))
-        .drop("_rank", "_cs", "_cz", "_ts", "rounds", "extra")
+        .select("doc_id", "source", "size", *[F.col(f"_row.c{i}").alias(c) for i, c in enumerate(others)], *added)
     )
 
 
