@@ -5,8 +5,9 @@ the single-quoted form that Python's ``str(dict)`` produces. Parsing runs in the
 JVM with ``from_json`` against the declared point schema. That reader stops after
 the first object and turns numbers into text where text is declared. So the value
 is read as the only element of an array with a member after it, which trailing text
-breaks, and the kinds of its members are read from a second, untyped parse where a
-regular expression finds a doubtful one.
+breaks. Text that holds a closing bracket could close that array itself; it is read
+again as the value of a member, since no text can close both. The kinds of members
+are read from another, untyped parse where a regular expression finds a doubtful one.
 """
 
 from __future__ import annotations
@@ -26,6 +27,14 @@ _PARSE_SCHEMA = T.StructType(
     ]
 )
 
+_MEMBER_SCHEMA = T.StructType(
+    [
+        T.StructField("point", T.StructType([T.StructField("measurement", T.StringType())])),
+        T.StructField("end", T.BooleanType()),
+        T.StructField(CORRUPT_COLUMN, T.StringType()),
+    ]
+)
+
 JSON_READ_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT_COLUMN,
@@ -110,12 +119,17 @@ def parse_point_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> Dat
         raw.alias("_raw"),
     )
     raw_c = F.col("_raw")
-    doubtful = F.col("_utf8") & (raw_c.rlike(_QUOTED_NUMBER) | raw_c.rlike(_UNQUOTED_TEXT))
+    # A name written with an escape is found by neither expression.
+    doubtful = F.col("_utf8") & (raw_c.rlike(_QUOTED_NUMBER) | raw_c.rlike(_UNQUOTED_TEXT) | raw_c.contains("\\"))
+    as_member = F.when(
+        F.col("_utf8") & raw_c.contains("]"), F.concat(F.lit('{"point":'), raw_c, F.lit(',"end":true}'))
+    )
     wrapped = F.when(F.col("_utf8"), F.concat(F.lit('{"points":['), raw_c, F.lit('],"end":true}')))
     staged = staged.select(
         "*",
         F.from_json(wrapped, _PARSE_SCHEMA, JSON_READ_OPTIONS).alias("_w"),
         F.when(doubtful, F.from_json(raw_c, _KINDS_SCHEMA, KIND_READ_OPTIONS)).alias("_kinds"),
+        F.from_json(as_member, _MEMBER_SCHEMA, JSON_READ_OPTIONS).alias("_m"),
     ).withColumn("_p", F.try_element_at("_w.points", F.lit(1)))
     malformed = ~F.col("empty") & (
         ~F.col("_utf8")
@@ -123,6 +137,7 @@ def parse_point_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> Dat
         | F.col(f"_w.{CORRUPT_COLUMN}").isNotNull()
         | F.col("_w.end").isNull()
         | (F.size("_w.points") != 1)
+        | (F.col("_m").isNotNull() & (F.col(f"_m.{CORRUPT_COLUMN}").isNotNull() | F.col("_m.end").isNull()))
         | ~raw_c.rlike(_ONE_OBJECT)
         | _wrong_kind()
         | raw_c.rlike(_EXTRA_NON_NUMERIC)

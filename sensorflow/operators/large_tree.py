@@ -8,6 +8,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from sensorflow.operators.models import MAX_TREE_NODES
+
 SCORES = "leaf_id long, moves int, prediction long"
 
 
@@ -50,9 +52,14 @@ def score_by_walking(rows: DataFrame, nodes: DataFrame, features: tuple[str, ...
     All three are null when a feature is null or not finite. A walk ends at a node without children, or whose feature,
     threshold or chosen child is missing. The nodes, a model's size, go to every task.
     """
-    tree = TreeWalk(nodes.select("node_id", "feature", "threshold", "left_id", "right_id", "prediction").toPandas(), features)
+    columns = nodes.select("node_id", "feature", "threshold", "left_id", "right_id", "prediction")
+    held = columns.limit(MAX_TREE_NODES + 1).toPandas()
+    if len(held) > MAX_TREE_NODES:
+        raise ValueError(f"the tree has over {MAX_TREE_NODES} nodes, too many to send to every task")
+    shared = rows.sparkSession.sparkContext.broadcast(TreeWalk(held, features))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tree = shared.value
         for batch in batches:
             values = batch[list(features)].to_numpy(dtype=np.float64)
             usable = np.isfinite(values).all(axis=1)

@@ -8,13 +8,14 @@ Models are stored as four small Parquet tables in one folder:
   prediction, n, class_counts
 * ``model_meta``     model, format_version, features, classes, label, float32_inputs, trained_at
 
-They are model-sized (a few dozen rows), so loading collects them to the driver
-and scoring turns the parameters into literals inside native expressions.
+They are model-sized, so loading collects them to the driver and scoring turns the
+parameters into literals inside native expressions. The size of a tree is checked.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import warnings
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +26,10 @@ from sensorflow.functions.schema import FEATURES, LABEL
 
 FORMAT_VERSION = 1
 MODEL_TABLES = ("scaler_params", "linear_weights", "tree_nodes", "model_meta")
-# Largest tree turned into one CASE expression; bigger trees are scored by MLlib.
-MAX_EXPRESSION_NODES = 4095
+# The most nodes that are sent to every task, some 50 MB of them.
+MAX_TREE_NODES = 1_000_000
+# Problems under which a tree is still scored: a walk ends where it cannot go on.
+SCORABLE_PROBLEMS = ("bad_child", "unknown_feature")
 
 SCALER_SCHEMA = T.StructType(
     [
@@ -111,9 +114,9 @@ def models_from_tables(tables: dict[str, DataFrame]) -> OccupancyModels:
     """Collect the (model-sized) tables and bind parameters by feature name."""
     scaler = tables["scaler_params"].collect()
     linear = tables["linear_weights"].collect()
-    nodes = tables["tree_nodes"].collect()
-    if len(nodes) > MAX_EXPRESSION_NODES:
-        raise ValueError(f"tree has {len(nodes)} nodes; score trees this large with MLlib")
+    nodes = tables["tree_nodes"].limit(MAX_TREE_NODES + 1).collect()
+    if len(nodes) > MAX_TREE_NODES:
+        raise ValueError(f"the tree has over {MAX_TREE_NODES} nodes, too many to send to every task")
     meta_rows = tables["model_meta"].collect() if "model_meta" in tables else []
     meta = {r["model"]: r.asDict() for r in meta_rows}
     tree_meta = meta.get("tree", {})
@@ -144,12 +147,19 @@ def models_from_tables(tables: dict[str, DataFrame]) -> OccupancyModels:
 
 
 def load_models(spark: SparkSession, folder: str) -> OccupancyModels:
-    """Load and check the model tables once, at job start."""
+    """Load and check the model tables once, at job start.
+
+    A tree whose links or features are faulty is scored as far as walks lead, with a warning. Other problems, such as
+    a missing scale, leave nothing to score with and fail the job.
+    """
     tables = read_model_tables(spark, folder)
-    problems = validate_model_tables(tables).collect()
-    if problems:
-        listed = ", ".join(f"{p['model']}:{p['problem']}@{p['position']}" for p in problems)
-        raise ValueError(f"model tables in {folder} are inconsistent: {listed}")
+    found = validate_model_tables(tables).groupBy("model", "problem").agg(F.count(F.lit(1)), F.min("position")).collect()
+    for fatal in (True, False):
+        listed = ", ".join(f"{m}:{p}@{at} ({n} times)" for m, p, n, at in found if (p not in SCORABLE_PROBLEMS) == fatal)
+        if listed and fatal:
+            raise ValueError(f"model tables in {folder} are inconsistent: {listed}")
+        if listed:
+            warnings.warn(f"the tree in {folder} has faults, at which walks end: {listed}", stacklevel=2)
     return models_from_tables(tables)
 
 

@@ -1,7 +1,8 @@
 """Scoring with stored models as native Spark expressions.
 
 The scaler and logistic model become one arithmetic expression and the tree a
-nested ``CASE``, all with the parameters as literals. Scoring is a narrow,
+nested ``CASE``, or a walk over arrays of its nodes if it is large, all with the
+parameters as literals. Scoring is a narrow,
 whole-stage-codegen projection: no shuffle, no Python, and the same code serves
 tables and streams. A row with any null or non-finite feature gets null scores
 instead of a silent answer (``NaN > 0`` is true in Spark).
@@ -28,6 +29,9 @@ from sensorflow.operators.models import OccupancyModels
 
 FeatureGetter = Callable[[str], Column]
 
+#: Trees up to this size become one nested ``CASE``, which compiles to code; larger ones are walked over arrays.
+MAX_CASE_NODES = 255
+
 
 def _plain(name: str) -> Column:
     return F.col(name)
@@ -70,7 +74,7 @@ def _tree_expr(
 
     def build(node_id: int) -> Column:
         node = nodes[node_id]
-        if node.is_leaf:
+        if node.is_leaf or node.threshold is None or node.feature not in models.features:
             return leaf_value(node_id)
         return F.when(
             value(node.feature) <= F.lit(node.threshold), branch(node.left_id, node_id)
@@ -79,17 +83,81 @@ def _tree_expr(
     return build(0)
 
 
+def _from_the_root(models: OccupancyModels) -> tuple[list[int], int]:
+    """The ids of the nodes that walks can reach, parents first, and the most moves a walk makes."""
+    nodes = models.nodes
+
+    def children(node_id: int) -> list[int]:
+        return [c for c in (nodes[node_id].left_id, nodes[node_id].right_id) if c in nodes]
+
+    parents, found = {0: 0}, [0]
+    for node_id in found:
+        for child in children(node_id):
+            if child not in parents:
+                found.append(child)
+            parents[child] = parents.get(child, 0) + 1
+    moves, order = {0: 0}, [0] if not parents[0] else []
+    for node_id in order:
+        for child in children(node_id):
+            moves[child] = max(moves.get(child, 0), moves[node_id] + 1)
+            parents[child] -= 1
+            if not parents[child]:
+                order.append(child)
+    if len(order) < len(found):
+        raise ValueError("the tree's links lead in a circle")
+    return order, max(moves.values())
+
+
+def _tree_walk(models: OccupancyModels, get: FeatureGetter, order: list[int], moves: int) -> Column:
+    """The place in ``order`` where a row's walk ends.
+
+    The tree becomes arrays by place (feature, threshold, children), written as text that Spark reads once, when it plans
+    the query. A row follows them for as many steps as any walk takes; a place without a way on leads to itself.
+    """
+    place = {node_id: i for i, node_id in enumerate(order)}
+    position = {f: i + 1 for i, f in enumerate(models.features)}
+    features, thresholds, children = [], [], []
+    for i, node_id in enumerate(order):
+        node = models.nodes[node_id]
+        walks_on = node.feature in position and node.threshold is not None
+        features.append(position[node.feature] if walks_on else 1)
+        thresholds.append(repr(node.threshold) if walks_on else "0.0")
+        children += [place.get(child, i) if walks_on else i for child in (node.left_id, node.right_id)]
+
+    feature, threshold, child = _array(features, "int"), _array(thresholds, "double"), _array(children, "int")
+    row = F.array(*[float32(get(f)) if models.tree_float32 else get(f) for f in models.features])
+
+    def step(at: Column, _: Column) -> Column:
+        low = F.element_at(row, F.element_at(feature, at + 1)) <= F.element_at(threshold, at + 1)
+        return F.element_at(child, 2 * at + F.when(low, 1).otherwise(2))
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(moves)), F.lit(0), step)
+
+
+def _array(values: list, kind: str) -> Column:
+    """A constant array, quick to build whatever its length."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
+
+
+def _tree_value(models: OccupancyModels, get: FeatureGetter, value_of: Callable[[int], int]) -> Column:
+    """``value_of`` the node where a row's walk ends."""
+    order, moves = _from_the_root(models)
+    if len(order) <= MAX_CASE_NODES:
+        return _tree_expr(models, get, lambda n: F.lit(value_of(n)).cast("long"))
+    return F.element_at(_array([value_of(n) for n in order], "long"), _tree_walk(models, get, order, moves) + 1)
+
+
 def tree_leaf(models: OccupancyModels, get: FeatureGetter = _plain) -> Column:
     """Id of the leaf a row reaches: ``value <= threshold`` goes to ``left_id``.
 
-    A node without children is a leaf. Should a branch lead nowhere (a node
-    with one child, or a child id that is no node), the walk stops at that node.
+    A node without children is a leaf. Should a branch lead nowhere (a missing
+    feature, threshold or child, or a child id that is no node), the walk stops at that node.
     """
-    return _tree_expr(models, get, lambda n: F.lit(n).cast("long"))
+    return _tree_value(models, get, lambda n: n)
 
 
 def tree_class(models: OccupancyModels, get: FeatureGetter = _plain) -> Column:
-    return _tree_expr(models, get, lambda n: F.lit(models.nodes[n].prediction).cast("long"))
+    return _tree_value(models, get, lambda n: models.nodes[n].prediction)
 
 
 def score_columns(models: OccupancyModels, get: FeatureGetter = _plain) -> dict[str, Column]:

@@ -4,8 +4,12 @@ import datetime as dt
 import math
 
 import numpy as np
+import pytest
 
 from sensorflow.functions.schema import FEATURES
+from sensorflow.operators import scoring
+from sensorflow.operators.models import OccupancyModels, TreeNode, models_from_tables, read_model_tables
+from sensorflow.operators.scoring import score
 from sensorflow.plans.messages import stream_dedupe_messages_exact
 from sensorflow.plans.scoring import score_large_tree
 
@@ -28,6 +32,30 @@ def test_large_tree_equals_a_plain_walk(spark, odd):
         assert (r.leaf_id, r.moves, r.prediction) == (node.node_id, moves, node.prediction)
 
 
+def test_native_scoring_walks_a_large_tree_alike(spark, odd):
+    tables = read_model_tables(spark, odd) | {"tree_nodes": spark.read.parquet(f"{odd}/large_tree_nodes.parquet")}
+    models = models_from_tables(tables)
+    rows = spark.read.parquet(f"{odd}/readings.parquet").dropDuplicates(["seq"])
+    found = {r.seq: (r.tree_leaf, r.tree_prediction) for r in score(rows, models, keep=["seq"]).collect()}
+    assert len(models.nodes) > 20_000
+    assert found == {r.seq: (r.leaf_id, r.prediction) for r in score_large_tree(spark, odd).collect()}
+
+
+def tree_of(links):
+    nodes = {i: TreeNode(i, 0, "CO2" if a is not None or b is not None else None, float(i), a, b, i) for i, (a, b) in links.items()}
+    return OccupancyModels({}, {}, 0.0, {}, nodes)
+
+
+def test_faulty_links_end_the_walk_and_circles_are_refused(spark, monkeypatch):
+    links = {0: (1, 2), 1: (None, 3), 2: (99, 3), 3: (None, None)}  # one child missing, one unknown, one shared
+    rows = spark.createDataFrame([(v, 0.0, 0.0, 0.0, 0.0) for v in (-5.0, 0.5, 1.5, 9.0)], "CO2 double, Temperature double, Humidity double, Light double, HumidityRatio double")
+    for nodes in (255, 0):
+        monkeypatch.setattr(scoring, "MAX_CASE_NODES", nodes)
+        assert [r[0] for r in rows.select(scoring.tree_leaf(tree_of(links))).collect()] == [1, 2, 2, 3]
+        with pytest.raises(ValueError, match="circle"):
+            scoring.tree_leaf(tree_of({0: (1, None), 1: (0, None)}))
+
+
 def test_batch_dedupe_equals_a_loop(spark, sf0001):
     rows = spark.read.parquet(f"{sf0001}/messages.parquet").collect()
     last, kept = {}, set()

@@ -114,6 +114,15 @@ def test_members_are_judged_by_their_place(spark):
         (good.replace("'r'", "{}"), "malformed"),
         (good.replace("'r'", "null"), "valid"),
         (good.replace("'m'", "5"), "malformed"),
+        # Text that closes what the parser puts around it.
+        (good + "],'z':[{}", "malformed"),
+        (good + "],'end':true,'z':[{}", "malformed"),
+        (good + ",'z':{}", "malformed"),
+        (good.replace("'measurement'", "'more': ']', 'measurement'"), "valid"),
+        # Names written with escapes are names like others.
+        (good.replace("'room': 'r'", "'\\u0072oom': 5"), "malformed"),
+        (good.replace("'room': 'r'", "'\\u0072oom': 'r'"), "valid"),
+        (good.replace("'CO2'", "'\\u0043O2'").replace("400.0", "'400'"), "malformed"),
     ]
     rows = [(0, i, text.encode()) for i, (text, _) in enumerate(cases)]
     messages = spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, value binary")

@@ -236,5 +236,5 @@ def test_fail_modes(spark, sf001, odd):
 
     with pytest.raises(Exception, match="invalid message"):
         msg.validate_messages(spark, sf001, fail_on_invalid=True).collect()
-    with pytest.raises(ValueError, match="bad_child"):
+    with pytest.warns(UserWarning, match="bad_child"):  # a faulty branch is scored as far as it leads
         load_models(spark, odd)
