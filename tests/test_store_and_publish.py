@@ -118,20 +118,6 @@ def test_merge_keeps_latest_written_value_per_field(spark):
     assert (got[0.0]["Light"], got[0.0]["CO2"], got[0.0]["writes"], got[0.0]["last_write_id"]) == (5.0, 450.0, 2, 4)
 
 
-def test_upsert_equals_merge_of_history_and_batch_and_is_idempotent(spark, sf001):
-    from sensorflow.plans.readings import stored_models
-
-    models = stored_models(spark, sf001)
-    msgs = spark.read.parquet(f"{sf001}/messages.parquet")
-    points, _ = st.scored_message_points(msgs, models)
-    writes = spark.read.parquet(f"{sf001}/point_writes.parquet")
-    once = st.upsert(writes, points)
-    twice = st.upsert(writes, points.unionByName(points))
-    assert_same(twice, once.toPandas(), list(ps.IDENTITY))
-    # The batch's own points win where they carry values.
-    assert once.count() >= ps.compact_points(writes).count()
-
-
 def test_rescore_flags_changes(spark, sf001):
     got = st.rescore_point_store(spark, sf001)
     merged = ps.compact_points(spark.read.parquet(f"{sf001}/point_writes.parquet"))
@@ -152,7 +138,8 @@ def test_point_store_keeps_odd_names_byte_for_byte(spark, odd, scratch):
     from sensorflow.plans.store import FLAT_COLUMNS
 
     got = st.write_point_store(spark, odd, store=f"{scratch}/store")
-    want = ps.flat_store_rows(spark.read.parquet(f"{odd}/point_writes.parquet")).select(*FLAT_COLUMNS)
+    writes = ps.flatten_writes(spark.read.parquet(f"{odd}/point_writes.parquet"))
+    want = writes.withColumn("day", F.to_date("time")).select(*FLAT_COLUMNS)
     assert_same(got, want.toPandas(), ["write_id"])
 
 
@@ -172,7 +159,7 @@ def test_publish_csv_uploads(spark, sf001):
             assert doc["fields"].get(f) == a[f]
 
 
-def test_upsert_equals_one_merge_with_full_order(spark, odd):
+def test_upsert_equals_one_merge_with_full_order_and_is_idempotent(spark, odd, scratch):
     from sensorflow.plans.readings import stored_models
 
     models = stored_models(spark, odd)
@@ -192,4 +179,6 @@ def test_upsert_equals_one_merge_with_full_order(spark, odd):
     )
     want = ps.merge_flat_points(stored.unionByName(new), with_counts=False).select(
         *ps.IDENTITY, *FEATURES, "linear_prediction", "tree_prediction")
-    assert_same(st.upsert(writes, points), want.toPandas(), list(ps.IDENTITY))
+    once = st.upsert_scored_points(spark, odd, store=f"{scratch}/store")
+    assert_same(once, want.toPandas(), list(ps.IDENTITY))
+    assert_same(st.upsert_scored_points(spark, odd, store=f"{scratch}/store"), want.toPandas(), list(ps.IDENTITY))
