@@ -1,7 +1,8 @@
 """Command-line entry points.
 
-    python -m sensorflow train --readings PATH --models DIR
-    python -m sensorflow publish --readings PATH --topic NAME (--bootstrap HOSTS | --topic-folder DIR)
+    python -m sensorflow train (--readings PATH | --csv DIR) --models DIR
+    python -m sensorflow publish (--readings PATH | --csv DIR) --topic NAME (--bootstrap HOSTS | --topic-folder DIR)
+                                 [--tags COLUMNS]
     python -m sensorflow score-stream --topic NAME --models DIR --output DIR --checkpoint DIR
                                       (--bootstrap HOSTS | --topic-folder DIR) [--starting-offsets JSON]
     python -m sensorflow export-lines --writes PATH --out DIR
@@ -28,37 +29,35 @@ def _kafka(args) -> dict | None:
 
 
 def cmd_train(spark: SparkSession, args) -> None:
-    from sensorflow.plans.training import train_models
-    from sensorflow.session import use_utc
+    from sensorflow.plans.training import train_from_csv, train_models
+    from sensorflow.session import use_utc, work_dir
 
     use_utc(spark)
-    summary = train_models(spark, spark.read.parquet(args.readings), args.models)
+    if args.csv:
+        summary = train_from_csv(spark, args.csv, args.models, args.quarantine or work_dir(spark, "train_quarantine"))
+    else:
+        summary = train_models(spark, spark.read.parquet(args.readings), args.models)
     summary.show(truncate=False)
 
 
 def cmd_publish(spark: SparkSession, args) -> None:
-    from sensorflow.functions.messages import point_json
-    from sensorflow.functions.columns import iso_utc
-    from sensorflow.functions.schema import FEATURES
-    from sensorflow.session import use_utc
+    from sensorflow.plans.readings import table_messages
+    from sensorflow.session import use_utc, work_dir
+    from sensorflow.sources.csv_folder import staged_readings
     from sensorflow.sources.topic import publish
 
     use_utc(spark)
-    df = spark.read.parquet(args.readings).where(F.col("date").isNotNull())
-    tags = args.tags.split(",")
-    if LABEL not in tags or ROOM not in tags:
-        raise SystemExit(f"the occupancy preset needs the tags {LABEL} and {ROOM}")
-    t = iso_utc(F.col("date"))
-    out = df.select(
-        point_json(F.lit(args.measurement), F.col(LABEL), F.col(ROOM), {f: F.col(f) for f in FEATURES}, t).alias(
-            "value"
-        ),
-        F.col(ROOM).alias("key"),
-    )
-    kafka = _kafka(args)
-    if kafka is not None:
-        kafka = {"kafka.bootstrap.servers": args.bootstrap, "kafka.retries": "10"}
-    publish(out, args.topic, kafka_options=kafka, folder=args.topic_folder, key="key")
+    if args.csv:
+        quarantine = args.quarantine or work_dir(spark, "publish_quarantine")
+        table = staged_readings(spark, args.csv, quarantine, dated=True).drop("file", "line_no")
+    else:
+        table = spark.read.parquet(args.readings)
+    tags = [t for t in args.tags.split(",") if t]
+    messages = table_messages(table, tags, args.time, args.measurement).withColumn("value", F.col("_value"))
+    # One tag set's points stay in order within a partition of the topic.
+    messages = messages.withColumn("key", F.to_json(F.struct(*[F.col(f"`{t}`") for t in tags])) if tags else F.lit(""))
+    kafka = {"kafka.bootstrap.servers": args.bootstrap, "kafka.retries": "10"} if args.bootstrap else None
+    publish(messages, args.topic, kafka_options=kafka, folder=args.topic_folder, key="key")
 
 
 def cmd_score_stream(spark: SparkSession, args) -> None:
@@ -92,14 +91,21 @@ def main(argv: list[str] | None = None) -> None:
     sub = p.add_subparsers(dest="command", required=True)
 
     t = sub.add_parser("train", help="fit scaler, logistic model and tree; write model tables")
-    t.add_argument("--readings", required=True)
+    rows = t.add_mutually_exclusive_group(required=True)
+    rows.add_argument("--readings", help="a Parquet table")
+    rows.add_argument("--csv", help="a folder of CSV files")
     t.add_argument("--models", required=True)
+    t.add_argument("--quarantine", help="where CSV rows go that cannot be used")
 
     pub = sub.add_parser("publish", help="publish readings as point messages")
-    pub.add_argument("--readings", required=True)
+    rows = pub.add_mutually_exclusive_group(required=True)
+    rows.add_argument("--readings", help="a Parquet table")
+    rows.add_argument("--csv", help="a folder of CSV files")
+    pub.add_argument("--quarantine", help="where CSV rows go that cannot be used")
     pub.add_argument("--topic", required=True)
     pub.add_argument("--measurement", default=DEFAULT_MEASUREMENT)
-    pub.add_argument("--tags", default=f"{LABEL},{ROOM}")
+    pub.add_argument("--tags", default=f"{LABEL},{ROOM}", help="columns sent as tags; all others are fields")
+    pub.add_argument("--time", default="date", help="column with the points' time")
     pub.add_argument("--bootstrap")
     pub.add_argument("--topic-folder")
 

@@ -7,6 +7,8 @@ once unless a job says otherwise. Rooms compare byte for byte.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -356,6 +358,50 @@ def publish_readings(
     return frame.select("seq", "time", "value")
 
 
+def table_messages(
+    table: DataFrame, tags: Sequence[str] = (LABEL,), time: str = "date", measurement: str = DEFAULT_MEASUREMENT
+) -> DataFrame:
+    """Each row with a time as a point message: ``tags`` as given, and every other column as a field.
+
+    Adds ``_time`` and ``_value`` to the columns. Members carry their column's name; null and non-finite values are left
+    out, and numbers read back to the same value. A tag or time that is no column fails before anything is read.
+    """
+    absent = [c for c in (*tags, time) if c not in table.columns]
+    if absent:
+        raise ValueError(f"no such columns: {', '.join(absent)}")
+
+    def member(name: str) -> Column:
+        kind, c = table.schema[name].dataType, F.col(f"`{name}`")
+        return (finite_or_null(c) if isinstance(kind, (T.DoubleType, T.FloatType)) else c).alias(name)
+
+    fields = [c for c in table.columns if c not in tags and c != time]
+    stamp = iso_utc(F.col(f"`{time}`"))
+    point = F.struct(
+        F.lit(measurement).alias("measurement"), F.struct(*map(member, tags)).alias("tags"),
+        F.struct(*map(member, fields)).alias("fields"), stamp.alias("time"),
+    )
+    return table.where(F.col(f"`{time}`").isNotNull()).select("*", stamp.alias("_time"), F.to_json(point).alias("_value"))
+
+
+def publish_table(
+    spark: SparkSession,
+    folder: str,
+    measurement: str = DEFAULT_MEASUREMENT,
+    tags: Sequence[str] = (LABEL,),
+    time: str = "date",
+    topic: str = DEFAULT_TOPIC,
+    kafka_options: dict | None = None,
+    topic_folder: str | None = None,
+) -> DataFrame:
+    """One point message per readings row with a time, tagged with the caller's columns, all others as fields."""
+    frame = table_messages(readings(spark, folder), tags, time, measurement).withColumnRenamed("_value", "value")
+    publish(
+        frame, topic, kafka_options=kafka_options,
+        folder=None if kafka_options else (topic_folder or work_dir(spark, "published_table")),
+    )
+    return frame.select("seq", F.col("_time").alias("time"), "value")
+
+
 def feature_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Daily count, mean and spread of standardised values per feature."""
     models = stored_models(spark, folder)
