@@ -18,6 +18,7 @@ from sensorflow.session import use_utc, work_dir
 from sensorflow.sources.topic import read_topic_stream
 from sensorflow.streaming import jobs
 from sensorflow.streaming.dedupe import read_kept, start_dedupe
+from sensorflow.streaming.intervals import read_intervals, start_intervals
 
 
 def _setup(spark: SparkSession, folder: str, name: str, starting_offsets=None):
@@ -78,6 +79,13 @@ def stream_confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.complete_confusion(spark, counts)
 
 
+def stream_occupancy_intervals(spark: SparkSession, folder: str, model: str = "tree") -> DataFrame:
+    """Occupied intervals per measurement and room, kept up to date as scored messages arrive in any order."""
+    models, stream, paths = _setup(spark, folder, "stream_occupancy_intervals")
+    jobs.await_all([start_intervals(stream, models, paths, model)])
+    return read_intervals(spark, paths)
+
+
 def stream_dedupe_messages(spark: SparkSession, folder: str, minutes: float = 10.0) -> DataFrame:
     """Messages kept when copies within ``minutes`` of broker time are dropped, in whatever order they arrive."""
     use_utc(spark)
