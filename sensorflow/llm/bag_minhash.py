@@ -47,13 +47,14 @@ def signatures(keys: np.ndarray, at: np.ndarray, components: int = 256) -> np.nd
     seed = mix(np.repeat(keys[where], levels) + level.astype(np.uint64) * _STEP)
     below = np.where(level > 0, 1 << np.maximum(level - 1, 0), 0)
     width = np.maximum(below, 1)
-    time = np.zeros(len(seed))
+    time, drawn = np.zeros(len(seed)), 0
 
     best = np.full(texts * components, np.inf)
     while len(seed):
         points = int(min(64, max(1, 65536 // len(seed))))  # few processes left: several points of each at once
-        draw = mix(seed[:, None] + np.arange(1, points + 1, dtype=np.uint64) * _STEP)
-        seed = draw[:, -1]
+        # A point's draw depends on its number only, so that a text has one signature, whatever texts are around it.
+        draw = mix(seed[:, None] + np.arange(drawn + 1, drawn + points + 1, dtype=np.uint64) * _STEP)
+        drawn += points
         steps = -np.log1p(-(draw >> np.uint64(11)).astype(np.float64) * 2.0**-53) / width[:, None]
         times = time[:, None] + np.cumsum(steps, axis=1)
         time = times[:, -1]
@@ -81,3 +82,11 @@ def overlap(a: np.ndarray, b: np.ndarray) -> float:
     _, i, j = np.intersect1d(left, right, assume_unique=True, return_indices=True)
     shared = int(np.minimum(n[i], m[j]).sum())
     return shared / max(1, len(a) + len(b) - shared)
+
+
+def bag(keys: np.ndarray) -> np.ndarray:
+    """A multiset of hashes as an ordered set of 32-bit ones: repeats of an element become elements of their own."""
+    keys = np.sort(keys)
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, dtype=np.int64)
+    repeat = np.arange(len(keys)) - np.repeat(first, np.diff(first, append=len(keys)))
+    return np.unique((mix(keys + repeat.astype(np.uint64) * _STEP) >> np.uint64(32)).astype(np.uint32))

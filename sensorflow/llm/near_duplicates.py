@@ -1,97 +1,95 @@
 """Groups of near-duplicate documents by weighted MinHash of their five-word shingles.
 
-Exact copies count once. Texts that agree in a band of their signatures share a bucket. A bucket is not paired up:
-its hub, the text with the most company, is compared with the others, which joins a group of copies in one round. That
-happens in the buckets of a few bands first. In the buckets of all bands, each class then takes part as one member, its
-head. Where two heads differ, the other members of both classes are compared too, except those whose distances to their
-heads prove them different: one minus the similarity is a metric, so that the triangle inequality holds.
+Exact copies count once. Texts that agree in a band of their signatures share a bucket. Whole texts are compared in a few
+rounds, as many for any data:
+
+1. Each text with the one that leads most of its buckets. This joins a group of copies without pairing it up.
+2. Where a bucket still holds several classes, their members meet as sketches, two bits of each signature component. Each
+   class is compared with its nearest other one, by the two members whose sketches differ least; and again for the
+   classes that this leaves.
+3. All other pairs that may be similar by their sketches, if their classes still differ.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.llm.bag_minhash import band_keys, overlap, shingles, signatures
+from sensorflow.llm.bag_minhash import bag, band_keys, shingles, signatures
 from sensorflow.llm.components import components
 from sensorflow.llm.tables import documents, staged, text_key
-from sensorflow.llm.wordhash import word_blocks
+from sensorflow.llm.wordhash import mix, word_blocks
 
 #: 32 bands of 8 components: texts of similarity 0.8 share a bucket with probability 0.997, of 0.3 with 0.002.
 BANDS, ROWS = 32, 8
-#: Bands that the first comparison uses.
-FIRST_BANDS = 8
-LEADERS = 16
-#: Parts in which the members of two classes are paired.
-BLOCKS = 8
+#: Rounds in which each class meets its nearest other class only.
+NEAREST = 3
+#: Members of a large bucket that meet in one task.
+BLOCK = 2048
+#: Bytes of text whose words are hashed at a time.
+PIECE = 1 << 18
 
 
-def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        out = []
-        for block in word_blocks(batch.column(2)):
-            keys, at = shingles(block)
-            bands = band_keys(signatures(keys, at, BANDS * ROWS), ROWS)
-            out += [row if n else [] for row, n in zip(bands.tolist(), np.diff(at).tolist())]
-        bands = pa.array(out, pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), bands], names=["doc_id", "node", "bands"])
+def sketches(signature: np.ndarray) -> np.ndarray:
+    """Two bits of each component of 64-bit multiples, as integers: first all lower bits, then all upper ones."""
+    bits = mix(signature.view(np.uint32).astype(np.uint64))
+    planes = [np.packbits((bits >> np.uint64(i) & np.uint64(1)).astype(np.uint8), axis=1) for i in range(2)]
+    return np.concatenate(planes, axis=1).view(np.int64)
 
 
-def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The overlap of each pair's texts, ``text_a`` and ``text_b``."""
-    for batch in batches:
-        sides = []
-        for column in (2, 3):
-            side = []
-            for block in word_blocks(batch.column(column)):
-                keys, at = shingles(block)
-                side += np.split(keys, at[1:-1])
-            sides.append(side)
-        found = pa.array([overlap(a, b) for a, b in zip(*sides)], pa.float64())
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), found], names=["a", "b", "overlap"])
+def most_differences(similarity: float) -> int:
+    """In how many components the sketches of texts of that similarity differ at most, but for one pair in 700."""
+    n, p = BANDS * ROWS, 0.75 * (1 - similarity)
+    return math.ceil(n * p + 3 * math.sqrt(n * p * (1 - p)))
 
 
-def _ends(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.explode(F.array("a", "b")).alias("node"))
+def _differences(a: Column, b: Column) -> Column:
+    half = BANDS * ROWS // 64
+    total = F.lit(0)
+    for i in range(half):
+        total = total + F.bit_count(a[i].bitwiseXOR(b[i]).bitwiseOR(a[half + i].bitwiseXOR(b[half + i])))
+    return total
 
 
-def _undecided(members: DataFrame, heads: DataFrame, tested: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``a``, ``b`` of different classes in a bucket that may be similar although their heads are not.
+def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys, marks = [], []
+        for block in word_blocks(batch.column(2), size=PIECE):
+            hashes, at = shingles(block)
+            signature = signatures(hashes, at, BANDS * ROWS)
+            words = np.diff(at).tolist()
+            keys += [row if n else [] for row, n in zip(band_keys(signature, ROWS).tolist(), words)]
+            marks += sketches(signature).tolist()
+        lists = [pa.array(column, pa.list_(pa.int64())) for column in (keys, marks)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *lists], names=["doc_id", "key", "bands", "sketch"])
+
+
+def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's shingles in the form in which pairs are compared."""
+    for batch in batches:
+        found = []
+        for block in word_blocks(batch.column(1), size=PIECE):
+            hashes, at = shingles(block)
+            found += [bag(part).tobytes() for part in np.split(hashes, at[1:-1])]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["node", "bag"])
 
-    ``members`` has each text (``b``) of a ``band`` with the head of its class there (``a``), ``heads`` the heads by
-    ``place``. Both kinds of pairs are in ``tested``.
-    """
-    apart = tested.groupBy("a", "b").agg((1 - F.max("overlap")).alias("apart"))
-    far = members.join(apart, ["a", "b"], "left").select("band", F.col("a").alias("head"), F.col("b").alias("node"), "apart")
-    far = staged(far.fillna(0.0, "apart"), "near_distances")  # a head is at no distance from itself
-    widths = far.groupBy("band", "head").agg(F.max("apart").alias("width"))
-    sides = heads.select("band", F.col("node").alias("head"), "place").join(widths, ["band", "head"])
-    sides = sides.join(classes.select(F.col("node").alias("head"), "root"), "head", "left")
-    sides = staged(sides.withColumn("root", F.coalesce("root", "head")), "near_widths")
-
-    def named(table: DataFrame, side: str) -> DataFrame:
-        return table.select("band", *(F.col(c).alias(f"{c}_{side}") for c in table.columns if c != "band"))
-
-    # Two members are at least as far apart as the heads less both distances to them. Rounding gets some leeway.
-    wide, every = named(sides.where("width > 0"), "a"), named(sides, "b")
-    met = wide.join(every, "band").where("root_a != root_b AND (width_b = 0 OR place_a < place_b)")
-    first = F.col("place_a") < F.col("place_b")  # the order in which heads were compared
-    met = met.withColumn("a", F.when(first, F.col("head_a")).otherwise(F.col("head_b")))
-    met = met.withColumn("b", F.when(first, F.col("head_b")).otherwise(F.col("head_a"))).join(apart, ["a", "b"])
-    met = met.withColumn("reach", F.col("apart") - (1 - similarity) - 1e-9).where("width_a + width_b >= reach")
-    met = met.select("band", "head_a", "head_b", "width_b", "reach")
-    left = met.join(named(far, "a"), ["band", "head_a"]).where("apart_a + width_b >= reach")
-    left = left.withColumn("block", F.pmod(F.xxhash64("node_a"), F.lit(BLOCKS)))
-    right = met.select("band", "head_b").distinct().join(named(far, "b"), ["band", "head_b"])
-    right = right.withColumn("block", F.explode(F.expr(f"sequence(0L, {BLOCKS - 1}L)")))
-    pairs = left.join(right, ["band", "head_b", "block"]).where("apart_a + apart_b >= reach")
-    pairs = pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
-    known = apart.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return pairs.join(known, ["a", "b"], "left_anti")
+
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The overlap of each pair's shingles, ``bag_a`` and ``bag_b``."""
+    for batch in batches:
+        found = []
+        for pair in zip(batch.column(2), batch.column(3)):
+            a, b = (np.frombuffer(side.as_buffer(), dtype=np.uint32) for side in pair)
+            both = np.concatenate((a, b))
+            both.sort(kind="stable")
+            shared = int(np.count_nonzero(both[1:] == both[:-1]))
+            found.append(shared / (len(both) - shared))
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.float64())], names=["a", "b", "overlap"])
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -104,83 +102,69 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     one shingle. Texts without words, null counting as empty, only match equal ones. Null ids come after all others
     and name a class only when it has no other. Repeated rows are copies of each other.
     """
-    keyed = docs.select("doc_id", text_key().alias("node"), "text")
+    keyed = docs.select("doc_id", text_key().alias("key"), "text")
     ids = docs.schema["doc_id"].dataType.simpleString()
-    signed = staged(keyed.mapInArrow(_bands, f"doc_id {ids}, node binary, bands array<long>"), "near_signatures")
-    # A text's rows all have the same bands.
-    signatures = staged(signed.select("node", "bands").where(F.size("bands") > 0).distinct(), "near_bands")
-
-    def texts_of(nodes: DataFrame) -> DataFrame:
-        found = keyed.select("node", "text").join(nodes.select("node").distinct(), "node", "left_semi")
-        return staged(found.dropDuplicates(["node"]), "near_texts")
-
-    def compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-        left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
-        right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-        joined = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
-        return staged(joined.mapInArrow(_compared, "a binary, b binary, overlap double"), "near_overlaps")
-
-    def classes_of(tested: DataFrame) -> DataFrame:
-        return components(tested.where(F.col("overlap") >= similarity).select("a", "b"), "near_classes")
-
-    def stars(members: DataFrame) -> DataFrame:
-        hubs = members.groupBy("band").agg(F.max(F.struct("weight", "node"))["node"].alias("a"))
-        return members.join(hubs, "band").where("node != a").select("a", F.col("node").alias("b")).distinct()
-
-    def apart(members: DataFrame) -> DataFrame:
-        """The heaviest member of each class in each bucket that holds several classes."""
-        heads = members.groupBy("band", "root").agg(F.max(F.struct("weight", "node")).alias("head"))
-        heads = staged(heads.select("band", "root", "head.*"), "near_heads")
-        several = heads.groupBy("band").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
-        return staged(heads.join(several, "band"), "near_apart")
-
-    def with_roots(members: DataFrame, classes: DataFrame) -> DataFrame:
-        return members.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
-
-    # A few bands join most of a large group, so that it enters the other buckets as one class.
-    some = signatures.select("node", F.explode(F.slice("bands", 1, FIRST_BANDS)).alias("band"))
-    shared = some.groupBy("band").agg(F.count(F.lit(1)).alias("company")).where("company > 1")
-    members = staged(some.join(shared, "band"), "near_buckets")
-    weights = staged(members.groupBy("node").agg(F.sum("company").alias("weight")), "near_weights")
-    pairs = staged(stars(members.select("band", "node").join(weights, "node")), "near_pairs")
-    tested = compared(pairs, texts_of(weights))
-    classes = classes_of(tested)
-
-    # All bands: what a bucket still keeps apart, first against the bucket's hub.
-    weighed = with_roots(signatures.join(weights, "node", "left").fillna(0, "weight"), classes)
-    heads = apart(weighed.select("node", "root", "weight", F.explode("bands").alias("band")))
-    texts = texts_of(heads)
-    pairs = staged(stars(heads).join(tested, ["a", "b"], "left_anti"), "near_pairs")
-    tested = tested.unionAll(compared(pairs, texts))
-    classes = classes_of(tested)
-
-    # Then each class against each other class of its bucket.
-    heads = apart(with_roots(heads.select("band", "node", "weight"), classes))
-    place = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("weight"), "node"))
-    heads = staged(heads.withColumn("place", place), "near_places")
-    most = heads.agg(F.max("classes")).first()[0] or 0
-    for first in range(1, most, LEADERS):
-        leaders = heads.where(F.col("place").between(first, first + LEADERS - 1))
-        leaders = leaders.select("band", F.col("node").alias("a"), F.col("place").alias("led"))
-        pairs = leaders.join(heads, "band").where("place > led").select("a", F.col("node").alias("b")).distinct()
-        pairs = staged(pairs.join(tested, ["a", "b"], "left_anti"), "near_pairs")
-        tested = tested.unionAll(compared(pairs, texts))
-    if most:
-        # Last the other members of classes whose heads differ.
-        members = with_roots(signatures, classes).select("root", F.col("node").alias("b"), F.explode("bands").alias("band"))
-        members = members.join(heads.select("band", "root", F.col("node").alias("a")), ["band", "root"])
-        members = staged(members.select("band", "a", "b"), "near_members")
-        classes = classes_of(tested)
-        pairs = members.where("a != b").select("a", "b").distinct().join(tested, ["a", "b"], "left_anti")
+    signed = staged(keyed.mapInArrow(_signed, f"doc_id {ids}, key binary, bands array<long>, sketch array<long>"), "near_signatures")
+    # A text's rows all have the same bands and sketch. Short numbers name the texts from here on.
+    texts = signed.groupBy("key").agg(F.any_value("bands").alias("bands"), F.any_value("sketch").alias("sketch"))
+    texts = staged(texts.withColumn("node", F.monotonically_increasing_id()), "near_texts")
+
+    members = texts.select("node", F.explode("bands").alias("band"))
+    leads = members.groupBy("band").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead != last")
+    buckets = staged(members.join(leads.drop("last"), "band"), "near_buckets")
+    # Only texts with company are compared as a whole.
+    company = texts.join(buckets.select("node").distinct(), "node", "left_semi").select("key", "node")
+    whole = keyed.select("key", "text").join(company, "key").groupBy("node").agg(F.any_value("text").alias("text"))
+    whole = staged(whole.mapInArrow(_bags, "node long, bag binary"), "near_whole")
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        left = whole.select(F.col("node").alias("a"), F.col("bag").alias("bag_a"))
+        right = whole.select(F.col("node").alias("b"), F.col("bag").alias("bag_b"))
+        joined = pairs.join(left, "a").join(right, "b").select("a", "b", "bag_a", "bag_b")
+        found = staged(joined.mapInArrow(_compared, "a long, b long, overlap double"), "near_overlaps")
+        return found.where(F.col("overlap") >= similarity).select("a", "b")
+
+    shared = buckets.where("node != lead").groupBy("node", "lead").agg(F.count(F.lit(1)).alias("n"))
+    closest = shared.groupBy(F.col("node").alias("a")).agg(F.max(F.struct("n", "lead"))["lead"].alias("b"))
+    links = compared(staged(closest, "near_pairs"))
+    classes = components(links, "near_classes")
+
+    def rooted(table: DataFrame, side: str) -> DataFrame:
+        """Add the root of the texts in column ``side``."""
+        roots = classes.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
+        return table.join(roots, side, "left").withColumn(f"root_{side}", F.coalesce(f"root_{side}", side))
+
+    # Members of different classes in one bucket; a large bucket's are dealt over several tasks.
+    apart = rooted(buckets.select(F.col("node").alias("a"), "band"), "a")
+    mixed = apart.groupBy("band").agg(F.min("root_a").alias("_r"), F.max("root_a").alias("_s"), F.count(F.lit(1)).alias("size"))
+    mixed = mixed.where("_r != _s").select("band", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
+    apart = apart.join(mixed, "band").join(texts.select(F.col("node").alias("a"), "sketch"), "a")
+    apart = staged(apart, "near_apart")
+    left = apart.withColumn("block", F.pmod(F.hash("a"), F.col("blocks")))
+    right = apart.select("band", F.col("a").alias("b"), F.col("root_a").alias("root_b"), F.col("sketch").alias("other"), "blocks")
+    right = right.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+    met = left.join(right, ["band", "block"]).where("root_a < root_b")
+    met = met.withColumn("differences", _differences(F.col("sketch"), F.col("other"))).where(F.col("differences") <= most_differences(similarity))
+    met = staged(met.select("a", "b", "differences").distinct(), "near_candidates")
+
+    for last in [False] * NEAREST + [True]:
+        met = rooted(rooted(met.select("a", "b", "differences"), "a"), "b").where("root_a != root_b")
+        met = staged(met, "near_candidates")
+        if last:
+            pairs = met.select("a", "b")
+        else:
+            nearest = F.min(F.struct("differences", "a", "b")).alias("pair")
+            sides = met.select("*", F.explode(F.array("root_a", "root_b")).alias("root")).groupBy("root").agg(nearest)
+            pairs = sides.select("pair.a", "pair.b").distinct()
         pairs = staged(pairs, "near_pairs")
-        tested = tested.unionAll(compared(pairs, texts_of(_ends(pairs))))
-        pairs = staged(_undecided(members, heads, tested, classes, similarity), "near_pairs")
-        tested = tested.unionAll(compared(pairs, texts_of(_ends(pairs))))
-        classes = classes_of(tested)
+        met = met.join(pairs, ["a", "b"], "left_anti")
+        links = links.unionAll(compared(pairs))
+        classes = components(links, "near_classes")
 
-    rows = signed.select("doc_id", "node").join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    named = texts.select("key", "node").join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rows = signed.select("doc_id", "key").join(named, "key")
     names = rows.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    return rows.join(names, "root").select("doc_id", "class_id", "node", "root")
+    return rows.join(names, "root").select("doc_id", "class_id", F.col("key").alias("node"), "root")
 
 
 def without_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -188,10 +172,12 @@ def without_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFra
     groups = near_duplicates(docs, similarity)
     # Ids may be null or repeat, so that only the root names a group. Null ids come last.
     first = groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node")).alias("first"))
-    first = first.select(F.col("first.doc_id").alias("_id"), F.col("first.node").alias("_node"))
-    keyed = docs.withColumn("_key", text_key())
-    same = (F.col("_key") == F.col("_node")) & F.col("doc_id").eqNullSafe(F.col("_id"))
-    return keyed.join(first, same).dropDuplicates(["_key"]).select(*docs.columns)
+    first = first.select(F.col("first.doc_id").alias("_first_id"), F.col("first.node").alias("_first_text"))
+    row = F.struct(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns)])
+    keyed = docs.select(text_key().alias("_key"), F.col("doc_id").alias("_id"), row.alias("_row"))
+    same = (F.col("_key") == F.col("_first_text")) & F.col("_id").eqNullSafe(F.col("_first_id"))
+    kept = keyed.join(first, same).dropDuplicates(["_key"])
+    return kept.select(*[F.col(f"_row.c{i}").alias(c) for i, c in enumerate(docs.columns)])
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
