@@ -24,6 +24,10 @@ NAVIGATION = (
 WINDOW = 8
 
 
+#: Marks that close a sentence or clause, in Latin, Greek, Devanagari, Arabic, Chinese, Armenian, Ethiopic and Tibetan script.
+CLOSING = ".!?…:;।॥؟۔؛。！？：；։።፧།"
+
+
 def _repeated_words(df: DataFrame, word_list: str) -> DataFrame:
     """Add ``n_repeat_words``: the words that lie in a window of eight occurring twice or more in the text.
 
@@ -62,7 +66,7 @@ def _line_fails(line: Column, n: Column, distinct: Column) -> dict[str, Column]:
     symbols = F.regexp_count(line, F.lit(SYMBOLS))
     return {
         # Running text closes its sentences; a long line without any closing mark is a list of words.
-        "punctuation": (n >= 10) & ~line.rlike(r"[.!?…:;][\"'”»)\]]*(?:[ \t-\r]|$)") | line.rlike(r"(?:!![ \t-\r]+\S+){3}"),
+        "punctuation": (n >= 10) & ~line.rlike(rf"[{CLOSING}][\"'”»)\]]*(?:[ \t-\r]|$)") | line.rlike(r"(?:!![ \t-\r]+\S+){3}"),
         "navigation": (symbols * 4 >= n) & (symbols >= 3) | line.rlike(NAVIGATION),
         # Boilerplate repeats itself. In running text the different words number well over n ** 0.7.
         "boilerplate": (distinct < F.pow(n, F.lit(0.7))) & (n >= 10) | line.rlike(BOILERPLATE),

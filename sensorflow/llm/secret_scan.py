@@ -102,20 +102,19 @@ def _replaced(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
     return Layer("".join(parts) + layer.text[last:], starts, ends)
 
 
-def _percent(run: str) -> list[tuple[str, int, int]] | None:
-    try:
-        text = bytes.fromhex(run.replace("%", "")).decode()
-    except UnicodeDecodeError:
-        return None
+def _percent(run: str) -> list[tuple[str, int, int]]:
+    """Bytes that are no UTF-8 stand as replacement characters, so that they hide nothing around them."""
     out, at = [], 0
-    for c in text:
-        n = 3 * len(c.encode())
-        out.append((c, at, at + n))
+    for c in bytes.fromhex(run.replace("%", "")).decode(errors="surrogateescape"):
+        invalid = 0xDC80 <= ord(c) <= 0xDCFF
+        n = 3 if invalid else 3 * len(c.encode())
+        out.append(("\ufffd" if invalid else c, at, at + n))
         at += n
     return out
 
 
-def _escapes(run: str) -> list[tuple[str, int, int]] | None:
+def _escapes(run: str) -> list[tuple[str, int, int]]:
+    """Codes that are no character stand as replacement characters."""
     out, at = [], 0
     while at < len(run):
         n = {"u": 6, "U": 10, "x": 4}[run[at + 1]]
@@ -124,9 +123,7 @@ def _escapes(run: str) -> list[tuple[str, int, int]] | None:
             low = int(run[at + 8 : at + 12], 16)
             if 0xDC00 <= low < 0xE000:
                 code, n = 0x10000 + ((code - 0xD800) << 10) + low - 0xDC00, 12
-        if code > 0x10FFFF or 0xD800 <= code < 0xE000:
-            return None
-        out.append((chr(code), at, at + n))
+        out.append(("\ufffd" if code > 0x10FFFF or 0xD800 <= code < 0xE000 else chr(code), at, at + n))
         at += n
     return out
 
