@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorflow.functions.messages import judge_messages
 from sensorflow.operators.models import load_models
 from sensorflow.session import use_utc, work_dir
-from sensorflow.sources.topic import read_topic_stream
+from sensorflow.sources.topic import publish, read_topic_stream
 from sensorflow.streaming import jobs
 from sensorflow.streaming.dedupe import read_kept, start_dedupe
 from sensorflow.streaming.intervals import read_intervals, start_intervals
+from sensorflow.streaming.relay import read_relayed, start_relay
 
 
 def _setup(spark: SparkSession, folder: str, name: str, starting_offsets=None):
@@ -86,6 +87,20 @@ def stream_occupancy_intervals(spark: SparkSession, folder: str, model: str = "t
     return read_intervals(spark, paths)
 
 
+def relay_scored_messages(
+    spark: SparkSession, folder: str, topic: str = "scored-points", kafka_options: Mapping[str, str] | None = None,
+    topic_folder: str | None = None,
+) -> DataFrame:
+    """Score the topic as a stream and publish every scored point, keyed by room, on a second topic.
+
+    That is a Kafka topic when ``kafka_options`` are given, else ``topic_folder``.
+    """
+    models, stream, paths = _setup(spark, folder, "relay_scored_messages")
+    target = None if kafka_options else topic_folder or work_dir(spark, "scored_topic")
+    jobs.await_all([start_relay(stream, models, lambda df: publish(df, topic, kafka_options, target, key="room"), paths)])
+    return read_relayed(spark, paths)
+
+
 def stream_dedupe_messages(spark: SparkSession, folder: str, minutes: float = 10.0) -> DataFrame:
     """Messages kept when copies within ``minutes`` of broker time are dropped, in whatever order they arrive."""
     use_utc(spark)
