@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from sensorflow.llm.tables import documents
+from sensorflow.llm.tables import documents, staged
 from sensorflow.llm.wordhash import Block, word_blocks
 from sensorflow.sources.tables import read_table
 
@@ -70,73 +70,105 @@ class LatentSpace:
         return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
-def document_frequencies(docs: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, int]:
+def term_numbers(docs: DataFrame, terms: np.ndarray) -> DataFrame:
+    """``docs`` with ``words``: the numbers of each text's terms in order, the number of all terms for a foreign word."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for block in word_blocks(batch.column(1), cut=True):
+                numbers = LatentSpace(terms, terms, terms).numbers(block).astype(np.min_scalar_type(len(terms)))
+                found += [part.tobytes() for part in np.split(numbers, block.at[1:-1])]
+            columns = [batch.column(0), batch.column(1), pa.array(found, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text", "words"])
+
+    ids = docs.schema["doc_id"].dataType.simpleString()
+    return staged(docs.select("doc_id", "text").mapInArrow(read, f"doc_id {ids}, text string, words binary"), "leak_terms")
+
+
+def _runs(column: pa.Array, terms: int, size: int = 1 << 19) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Consecutive texts of :func:`term_numbers`, about ``size`` words at a time: the first text, all numbers, where each begins."""
+    column, kind = column.cast(pa.large_binary()), np.min_scalar_type(terms)
+    bounds = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset : column.offset + len(column) + 1]
+    numbers, at, first = np.frombuffer(column.buffers()[2] or b"", dtype=kind), bounds // kind.itemsize, 0
+    while first < len(column):
+        last = max(first + 1, int(np.searchsorted(at, at[first] + size, side="right")) - 1)
+        yield first, numbers[at[first] : at[last]], at[first : last + 1] - at[first]
+        first = last
+
+
+def document_frequencies(words: DataFrame, terms: int) -> tuple[np.ndarray, int]:
     """In how many documents each term occurs, and the number of documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, rows = np.zeros(len(terms) + 1, dtype=np.int64), 0
+        seen = np.zeros(terms + 1, dtype=np.int64)
         for batch in batches:
-            rows += batch.num_rows
-            for block in word_blocks(batch.column(0), cut=True):
-                numbers = LatentSpace(terms, terms, terms).numbers(block)
-                text = np.repeat(np.arange(len(block)), np.diff(block.at))
-                known = numbers < len(terms)
-                pairs = np.unique(text[known] * len(terms) + numbers[known])
-                seen += np.bincount(pairs % len(terms), minlength=len(terms) + 1)
-        seen[-1] = rows
+            for _, numbers, at in _runs(batch.column(0), terms):
+                text = np.repeat(np.arange(len(at) - 1), np.diff(at))
+                known = numbers < terms
+                pairs = np.unique(text[known] * terms + numbers[known])
+                seen += np.bincount(pairs % terms, minlength=terms + 1)
+            seen[-1] += batch.num_rows
         found = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(seen[found])], names=["term", "n"])
 
     # One row per word of the benchmark comes back.
-    counts = np.zeros(len(terms) + 1, dtype=np.int64)
-    for r in docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
+    counts = np.zeros(terms + 1, dtype=np.int64)
+    for r in words.select("words").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
         counts[r["term"]] = r["n"]
     return counts[:-1], int(counts[-1])
 
 
-def latent_space(docs: DataFrame, items: pa.Array, dimensions: int, samples: int, seed: int = 5) -> LatentSpace:
-    """Fit the space to the passages of the benchmark and of about ``samples`` documents picked by their id's hash.
+def latent_space(docs: DataFrame, items: pa.Array, dimensions: int, seed: int = 5) -> tuple[LatentSpace, DataFrame]:
+    """Fit the space to all passages of the benchmark and of ``docs``; also gives the documents with their term numbers.
 
-    The right singular vectors come from two rounds of A'A applied to a random basis. Each task sums up its passages;
-    only matrices of terms by dimensions, at most eight a round, reach the driver. The weights count all documents.
+    The right singular vectors come from two rounds of A'A applied to a random basis. Each task sums up its passages and
+    Spark the tasks' sums; one matrix of terms by dimensions a round reaches the driver.
     """
     blocks = list(word_blocks(items, cut=True))
     terms = np.unique(np.concatenate([b.hashes for b in blocks]))
-    frequency, total = document_frequencies(docs, terms)
+    words = term_numbers(docs, terms)
+    frequency, total = document_frequencies(words, len(terms))
     idf = np.append(np.log((total + 1) / (frequency + 1)) + 0.01, 0.0)
     space = LatentSpace(terms, idf, np.zeros((len(terms) + 1, 1)))
     k = min(dimensions, len(terms))
+    columns = [f"w{i}" for i in range(k)]
 
-    def applied(blocks: list[Block] | Iterator[Block], basis: np.ndarray) -> np.ndarray:
-        total = np.zeros_like(basis)
-        for block in blocks:
-            start, end, _ = windows(block.at, WINDOW)
-            numbers = space.numbers(block)
+    def applied(texts: Iterator[tuple[np.ndarray, np.ndarray]], weighted: np.ndarray) -> np.ndarray:
+        sums = np.zeros(weighted.shape)
+        for numbers, at in texts:
+            start, end, _ = windows(at, WINDOW)
             for i in range(0, len(start), 4096):
                 some = space.passages(numbers, start[i : i + 4096], end[i : i + 4096])
-                left = (basis[some] * idf[some][:, :, None]).sum(axis=1)
-                flat = np.repeat(left, WINDOW, axis=0) * idf[some].reshape(-1, 1)
+                left = np.zeros((len(some), k), dtype=np.float32)
+                for column in some.T:
+                    left += weighted[column]
                 order = np.argsort(some, axis=None, kind="stable")
-                term, first = np.unique(some.reshape(-1)[order], return_index=True)
-                total[term] += np.add.reduceat(flat[order], first)
-        total[-1] = 0.0
-        return total
+                flat = some.reshape(-1)[order]
+                flat = flat[: np.searchsorted(flat, len(terms))]  # foreign words weigh nothing
+                if len(flat):
+                    first, rows = np.flatnonzero(np.append(True, flat[1:] != flat[:-1])), order[: len(flat)] // WINDOW
+                    # NumPy sums runs of a row several times faster than runs of rows.
+                    sums[flat[first]] += np.stack([np.add.reduceat(x[rows], first) for x in left.T.copy()], axis=1)
+        return sums * idf[:, None]
 
-    every = max(1, total // samples)
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select("text").limit(4 * samples).coalesce(8)
     basis = np.linalg.qr(np.random.default_rng(seed).normal(size=(len(terms) + 1, k)))[0]
     for _ in range(2):
-
-        def part(batches: Iterator[pa.RecordBatch], basis: np.ndarray = basis) -> Iterator[pa.RecordBatch]:
-            texts = (block for batch in batches for block in word_blocks(batch.column(0), cut=True))
-            yield pa.RecordBatch.from_arrays([pa.array([applied(texts, basis).tobytes()])], names=["part"])
-
-        product = applied(blocks, basis)
-        for row in sample.mapInArrow(part, "part binary").toLocalIterator():
-            product += np.frombuffer(row["part"]).reshape(basis.shape)
-        basis = np.linalg.qr(product)[0]
+        weighted = (basis * idf[:, None]).astype(np.float32)
+
+        def part(batches: Iterator[pa.RecordBatch], weighted: np.ndarray = weighted) -> Iterator[pa.RecordBatch]:
+            sums = applied((run[1:] for batch in batches for run in _runs(batch.column(0), len(terms))), weighted)
+            found = np.flatnonzero(sums.any(axis=1))
+            yield pa.RecordBatch.from_arrays([pa.array(found), *map(pa.array, sums[found].T.copy())], names=["term", *columns])
+
+        parts = words.select("words").mapInArrow(part, "term long, " + ", ".join(f"{c} double" for c in columns))
+        summed = parts.groupBy("term").agg(*[F.sum(c).alias(c) for c in columns]).toArrow()
+        product = applied(((space.numbers(b), b.at) for b in blocks), weighted)
+        product[summed["term"].to_numpy()] += np.stack([summed[c].to_numpy() for c in columns], axis=1)
+        # Tasks end in any order, which changes the last digits of their sum.
+        basis = np.linalg.qr(product.astype(np.float32).astype(np.float64))[0]
     basis[-1] = 0.0
-    return LatentSpace(terms, idf, (basis * idf[:, None]).astype(np.float32))
+    return LatentSpace(terms, idf, (basis * idf[:, None]).astype(np.float32)), words
 
 
 def common_subsequence(a: list[str], b: list[str]) -> int:
@@ -167,7 +199,6 @@ def benchmark_leaks(
     cosine: float = 0.3,
     share: float = 0.6,
     dimensions: int = 64,
-    samples: int = 2000,
     items_at_once: int = 5000,
 ) -> DataFrame:
     """Documents (``doc_id``, ``text``) that contain items of ``benchmark`` (``item_id``, ``text``).
@@ -188,14 +219,14 @@ def benchmark_leaks(
     for row in benchmark.where("text RLIKE '[^ \\t-\\r]'").select("item_id", "text").toLocalIterator():
         items.append(row)
         if len(items) == items_at_once:
-            found = found.unionByName(_leaks(docs, items, schema, cosine, share, dimensions, samples))
+            found = found.unionByName(_leaks(docs, items, schema, cosine, share, dimensions))
             items = []
-    return found.unionByName(_leaks(docs, items, schema, cosine, share, dimensions, samples)) if items else found
+    return found.unionByName(_leaks(docs, items, schema, cosine, share, dimensions)) if items else found
 
 
-def _leaks(docs: DataFrame, items: list, schema: str, cosine: float, share: float, dimensions: int, samples: int) -> DataFrame:
+def _leaks(docs: DataFrame, items: list, schema: str, cosine: float, share: float, dimensions: int) -> DataFrame:
     texts = pa.array([r["text"] for r in items])
-    space = latent_space(docs, texts, dimensions, samples)
+    space, numbered = latent_space(docs, texts, dimensions)
     owner, places, energies, terms = [], [], [], []
     for block in word_blocks(texts, cut=True):
         start, end, text = windows(block.at, WINDOW // 2)
@@ -220,12 +251,12 @@ def _leaks(docs: DataFrame, items: list, schema: str, cosine: float, share: floa
     names = [r["item_id"] for r in items]
     wanted = [(plain_words(r["text"]), answer(r["text"])) for r in items]
 
-    def confirmed(item: int, spots: list[int], block: Block, text: int) -> tuple[float, float] | None:
+    def confirmed(item: int, spots: list[int], block: Block) -> tuple[float, float] | None:
         words, last = wanted[item]
         for spot in spots:
             # Around the passage, as far as the item can reach. Marks count as words of a block, hence twice.
-            a = max(int(block.at[text]), spot - 2 * len(words))
-            b = min(int(block.at[text + 1]), spot + WINDOW + 2 * len(words))
+            a = max(0, spot - 2 * len(words))
+            b = min(int(block.at[1]), spot + WINDOW + 2 * len(words))
             near = plain_words(block.data[block.starts[a] : block.ends[b - 1]].tobytes().decode())
             matched = common_subsequence(words, near) / max(1, len(words))
             answered = common_subsequence(last, near) / max(1, len(last))
@@ -236,9 +267,8 @@ def _leaks(docs: DataFrame, items: list, schema: str, cosine: float, share: floa
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for block in word_blocks(batch.column(1), cut=True):
-                numbers = space.numbers(block)
-                start, end, text = windows(block.at)
+            for first, numbers, at in _runs(batch.column(2), len(space.terms)):
+                start, end, text = windows(at)
                 energy = space.energy(numbers, start, end)
                 heavy = np.flatnonzero(energy >= least.min())
                 near: dict[tuple[int, int], list[tuple[float, int]]] = defaultdict(list)
@@ -249,18 +279,19 @@ def _leaks(docs: DataFrame, items: list, schema: str, cosine: float, share: floa
                     w, q = np.nonzero((cosines >= cosine) & (energy[some][:, None] >= least))
                     sure = shared(passages[w], q) >= share / 2
                     for w, q in zip(w[sure], q[sure]):
-                        near[int(text[some[w]]), int(owner[q])].append((-float(cosines[w, q]), int(start[some[w]])))
+                        near[int(text[some[w]]), int(owner[q])].append((-float(cosines[w, q]), int(start[some[w]] - at[text[some[w]]])))
+                blocks = {i: next(word_blocks(batch.column(1)[first + i : first + i + 1], cut=True)) for i in {i for i, _ in near}}
                 for (i, item), spots in near.items():
                     spots.sort()
-                    if shares := confirmed(item, [s for _, s in spots], block, i):
-                        out.append((batch.column(0)[block.first + i].as_py(), names[item], -spots[0][0], *shares))
+                    if shares := confirmed(item, [s for _, s in spots], blocks[i]):
+                        out.append((batch.column(0)[first + i].as_py(), names[item], -spots[0][0], *shares))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[k] for r in out], t) for k, t in enumerate(kinds)],
                 names=["doc_id", "item_id", "similarity", "matched", "answered"],
             )
 
     kinds = to_arrow_schema(docs.sparkSession.createDataFrame([], schema).schema).types
-    return docs.mapInArrow(search, schema)
+    return numbered.mapInArrow(search, schema)
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
