@@ -9,9 +9,17 @@ import pytest
 from sensorflow.plans import streams
 
 TABLES = ("messages", "linear_weights", "model_meta", "scaler_params", "tree_nodes")
+JOBS = [
+    "relay_scored_messages",
+    "room_occupancy_windows",
+    "stream_confusion_counts",
+    "stream_dedupe_messages",
+    "stream_latest_room_state",
+    "stream_quarantine_counts",
+]
 
 
-@pytest.mark.parametrize("job", ["relay_scored_messages", "room_occupancy_windows", "stream_confusion_counts", "stream_dedupe_messages", "stream_latest_room_state", "stream_quarantine_counts"])
+@pytest.mark.parametrize("job", JOBS)
 def test_stream_over_a_folder_of_files(spark, scratch, sf0001, job):
     for name in TABLES:
         table = pq.read_table(f"{sf0001}/{name}.parquet")
