@@ -4,9 +4,9 @@ Exact copies count once. Texts that agree in a band of their signatures share a
 rounds, as many for any data:
 
 1. Each text with the one that leads most of its buckets. This joins a group of copies without pairing it up.
-2. Where a bucket still holds several classes, their members meet as sketches, two bits of each signature component. Each
-   class is compared with its nearest other one, by the two members whose sketches differ least; and again for the
-   classes that this leaves.
+2. Where a bucket still holds several classes, each text with a few others of its buckets, those whose sketches, two bits
+   of each signature component, differ least from its own; and again where several classes are left. This joins a group
+   of near copies by about as many comparisons as it has texts.
 3. All other pairs that may be similar by their sketches, if their classes still differ.
 """
 
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorflow.llm.bag_minhash import bag, band_keys, shingles, signatures
@@ -27,8 +27,8 @@ from sensorflow.llm.wordhash import mix, word_blocks
 
 #: 32 bands of 8 components: texts of similarity 0.8 share a bucket with probability 0.997, of 0.3 with 0.002.
 BANDS, ROWS = 32, 8
-#: Rounds in which each class meets its nearest other class only.
-NEAREST = 3
+#: Rounds in which each text meets a few others of its buckets, and how many of them in each bucket.
+AROUND, NEXT = 2, 4
 #: Members of a large bucket that meet in one task.
 BLOCK = 2048
 #: Bytes of text whose words are hashed at a time.
@@ -134,32 +134,33 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         roots = classes.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
         return table.join(roots, side, "left").withColumn(f"root_{side}", F.coalesce(f"root_{side}", side))
 
-    # Members of different classes in one bucket; a large bucket's are dealt over several tasks.
-    apart = rooted(buckets.select(F.col("node").alias("a"), "band"), "a")
-    mixed = apart.groupBy("band").agg(F.min("root_a").alias("_r"), F.max("root_a").alias("_s"), F.count(F.lit(1)).alias("size"))
-    mixed = mixed.where("_r != _s").select("band", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
-    apart = apart.join(mixed, "band").join(texts.select(F.col("node").alias("a"), "sketch"), "a")
-    apart = staged(apart, "near_apart")
+    def members_apart() -> DataFrame:
+        """Members of buckets that hold several classes; a large bucket's are dealt over several tasks."""
+        apart = rooted(buckets.select(F.col("node").alias("a"), "band"), "a")
+        mixed = apart.groupBy("band").agg(F.min("root_a").alias("_r"), F.max("root_a").alias("_s"), F.count(F.lit(1)).alias("size"))
+        mixed = mixed.where("_r != _s").select("band", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
+        apart = apart.join(mixed, "band").join(texts.select(F.col("node").alias("a"), "sketch"), "a")
+        return staged(apart, "near_apart")
+
+    member = F.struct(F.col("a").alias("b"), F.col("root_a").alias("root_b"), F.col("sketch").alias("other"))
+    for _ in range(AROUND):
+        row = Window.partitionBy("band", F.pmod(F.hash("a"), F.col("blocks"))).orderBy(F.xxhash64("a"))
+        next_ones = F.array(*[F.lead(member, i).over(row) for i in range(1, NEXT + 1)])
+        around = members_apart().select("a", "root_a", "sketch", next_ones.alias("next")).select("a", "root_a", "sketch", F.inline("next"))
+        around = around.where("root_a != root_b").withColumn("differences", _differences(F.col("sketch"), F.col("other")))
+        around = around.where(F.col("differences") <= most_differences(similarity)).groupBy("a")
+        around = around.agg(F.slice(F.sort_array(F.collect_set(F.struct("differences", "b"))), 1, NEXT).alias("found"))
+        links = links.unionAll(compared(staged(around.select("a", F.explode("found.b").alias("b")), "near_pairs")))
+        classes = components(links, "near_classes")
+
+    apart = members_apart()
     left = apart.withColumn("block", F.pmod(F.hash("a"), F.col("blocks")))
     right = apart.select("band", F.col("a").alias("b"), F.col("root_a").alias("root_b"), F.col("sketch").alias("other"), "blocks")
     right = right.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
     met = left.join(right, ["band", "block"]).where("root_a < root_b")
-    met = met.withColumn("differences", _differences(F.col("sketch"), F.col("other"))).where(F.col("differences") <= most_differences(similarity))
-    met = staged(met.select("a", "b", "differences").distinct(), "near_candidates")
-
-    for last in [False] * NEAREST + [True]:
-        met = rooted(rooted(met.select("a", "b", "differences"), "a"), "b").where("root_a != root_b")
-        met = staged(met, "near_candidates")
-        if last:
-            pairs = met.select("a", "b")
-        else:
-            nearest = F.min(F.struct("differences", "a", "b")).alias("pair")
-            sides = met.select("*", F.explode(F.array("root_a", "root_b")).alias("root")).groupBy("root").agg(nearest)
-            pairs = sides.select("pair.a", "pair.b").distinct()
-        pairs = staged(pairs, "near_pairs")
-        met = met.join(pairs, ["a", "b"], "left_anti")
-        links = links.unionAll(compared(pairs))
-        classes = components(links, "near_classes")
+    met = met.where(_differences(F.col("sketch"), F.col("other")) <= most_differences(similarity))
+    links = links.unionAll(compared(staged(met.select("a", "b").distinct(), "near_pairs")))
+    classes = components(links, "near_classes")
 
     named = texts.select("key", "node").join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
     rows = signed.select("doc_id", "key").join(named, "key")
