@@ -1,13 +1,15 @@
 """A small causal self-attention model over subword ids, and how likely it finds each text.
 
-Ids fall into classes of about equal mass. Attention over the ids before predicts the next id's class, counts over the
-training texts the id within its class. Tasks train side by side on their own texts from common weights, which are
-averaged after each round; over the rounds every id of the training texts is predicted once. For scoring, windows overlap
-by half and every id is scored in one of them.
+All ids are leaves of a binary tree, frequent ones near its root. Attention over the ids before predicts each turn on the
+way to the next id, so that every id of the vocabulary has a probability of its own in each context. Without context the
+turns follow the counts over the training texts. Tasks train side by side on their own texts from common weights, which
+are averaged after each round; over the rounds every id of the training texts is predicted once. For scoring, windows
+overlap by half and every id is scored in one of them.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,9 +20,11 @@ from pyspark.sql import functions as F
 
 from sensorflow.llm.subwords import encoder
 from sensorflow.llm.tables import documents, remainder, staged, tokenizer_path
-from sensorflow.llm.wordhash import word_blocks
+from sensorflow.llm.wordhash import ragged, word_blocks
 
-WIDTH, CONTEXT, CLASSES = 8, 16, 32
+WIDTH, CONTEXT = 8, 16
+#: Inner nodes nearest the root, which most ways pass; their turns are computed as one matrix.
+TOP = 64
 #: Words whose counts go to every task; the counts of all others are joined.
 FREQUENT = 1 << 18
 #: Stands for the end of a text among the hashes of words.
@@ -45,55 +49,126 @@ def _shares(a: np.ndarray, seen: np.ndarray | None = None) -> np.ndarray:
     return a
 
 
+class Turns:
+    """The Huffman tree of ids by their ``counts``, add-one smoothed, and the way from its root to each id.
+
+    At each of the heaviest ``TOP`` inner nodes, which are the last ones, id i turns to side ``top[i]``, 1 or -1, or does not
+    pass (0). Then it takes ``lengths[i]`` turns from ``starts[i]`` on: at inner node ``node``, to ``side``. ``odds`` has the
+    log odds of side 1 at each inner node by the counts alone.
+    """
+
+    def __init__(self, counts: np.ndarray):
+        size = len(counts)
+        parent, side = np.zeros(2 * size - 1, dtype=np.int64), np.full(2 * size - 1, -1, dtype=np.float32)
+        self.odds = np.zeros(size - 1, dtype=np.float32)
+        heap = [(n + 1.0, i) for i, n in enumerate(counts.tolist())]
+        heapq.heapify(heap)
+        for new in range(size, 2 * size - 1):
+            (light, i), (heavy, j) = heapq.heappop(heap), heapq.heappop(heap)
+            parent[i] = parent[j] = new
+            side[j] = 1
+            self.odds[new - size] = np.log(heavy / light)
+            heapq.heappush(heap, (light + heavy, new))
+        ids = at = np.arange(size)
+        steps = []
+        while len(ids):  # from all ids towards the root at once
+            steps.append((ids, parent[at] - size, side[at]))
+            up = parent[at] < 2 * size - 2
+            ids, at = ids[up], parent[at][up]
+        of, node, turn = (np.concatenate(part) for part in zip(*steps))
+        upper = node - max(0, size - 1 - TOP)
+        self.top = np.zeros((size, min(TOP, size - 1)), dtype=np.int8)
+        self.top[of[upper >= 0], upper[upper >= 0]] = turn[upper >= 0]
+        of, node, turn = (part[upper < 0] for part in (of, node, turn))
+        order = np.argsort(of, kind="stable")
+        self.node, self.side = node[order], turn[order]
+        self.lengths = np.bincount(of, minlength=size)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+
 class Attention:
-    """One head of causal attention over ``size`` different ids, with a residual and a softmax over classes."""
+    """One head of causal attention over the ids that ``turns`` leads to, with a residual; predicts the turns."""
 
-    def __init__(self, size: int, seed: int = 3):
+    def __init__(self, turns: Turns, seed: int = 3):
         rng = np.random.default_rng(seed)
-        shapes = {"places": (CONTEXT, WIDTH), "out": (CLASSES, WIDTH), "bias": (CLASSES // WIDTH, WIDTH)}
-        shapes |= {name: (WIDTH, WIDTH) for name in ("query", "key", "value")} | {"ids": (size, WIDTH)}
+        shapes = {"places": (CONTEXT, WIDTH)} | {name: (WIDTH, WIDTH) for name in ("query", "key", "value")}
+        shapes["ids"] = (len(turns.lengths), WIDTH)
         self.weights = {k: (rng.normal(size=s) * 0.3).astype(np.float32) for k, s in shapes.items()}
+        self.weights["nodes"] = np.zeros((len(turns.odds), WIDTH), dtype=np.float32)
+        self.turns = turns
         self.seen = np.tril(np.ones((CONTEXT, CONTEXT), dtype=np.float32))
 
     def attend(self, ids: np.ndarray) -> tuple[np.ndarray, ...]:
         """What is known after each place of each window (windows x CONTEXT), with what ``gradients`` needs."""
         w = self.weights
-        x = w["ids"][ids] + w["places"]
+        x = w["ids"].take(ids, axis=0) + w["places"]
         q, k, v = ((x.reshape(-1, WIDTH) @ w[name]).reshape(x.shape) for name in ("query", "key", "value"))
         a = _shares(q @ _turned(k) / np.float32(np.sqrt(WIDTH)), self.seen)
         return x + a @ v, x, q, k, v, a
 
-    def classes(self, h: np.ndarray) -> np.ndarray:
-        """The next id's class probabilities for each row of ``h``."""
-        return _shares(h @ self.weights["out"].T + self.weights["bias"].ravel())
+    def _first_turns(self, h: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sides and log odds at the top nodes on the way to the ``targets``, one for each row of ``h``."""
+        odds = h @ self.weights["nodes"][-TOP:].T + self.turns.odds[-TOP:]
+        return self.turns.top.take(targets, axis=0).astype(h.dtype), np.clip(odds, -40, 40)
+
+    def _more_turns(self, h: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """All other turns on the way: the row of ``h``, node, side, what is known there, log odds."""
+        t, n = self.turns, self.turns.lengths.take(targets)
+        at = ragged(t.starts.take(targets), n)
+        node, row = t.node.take(at), np.repeat(np.arange(len(n)), n)
+        known = h.take(row, axis=0)
+        odds = (known * self.weights["nodes"].take(node, axis=0)) @ np.ones(WIDTH, dtype=h.dtype) + t.odds.take(node)
+        return row, node, t.side.take(at), known, np.clip(odds, -40, 40)
+
+    def log_likelihood(self, h: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Log probability of each target after what its row of ``h`` knows; all ids' probabilities add up to 1."""
+        side, odds = self._first_turns(h, targets)
+        first = _sums(np.log(1 + np.exp(-side * odds)) * np.abs(side))[:, 0]
+        row, _, side, _, odds = self._more_turns(h, targets)
+        return -first - np.bincount(row, np.log(1 + np.exp(-side * odds)), minlength=len(h))
 
     def gradients(self, ids: np.ndarray, targets: np.ndarray, real: np.ndarray) -> dict[str, tuple]:
-        """Of the mean negative log likelihood of ``targets``, classes, where ``real``: the rows of each weight, their slopes."""
+        """Of the mean negative log likelihood of ``targets`` where ``real``: the rows of each weight, their slopes."""
         w = self.weights
         h, x, q, k, v, a = self.attend(ids)
-        error = self.classes(h.reshape(-1, WIDTH))
-        error[np.arange(len(error)), targets.ravel()] -= 1
-        error *= (real.ravel() / max(1, real.sum())).astype(np.float32)[:, None]
-        dh = (error @ w["out"]).reshape(h.shape)
+        place = np.flatnonzero(real)
+        known, targets, share = h.reshape(-1, WIDTH).take(place, axis=0), targets.ravel().take(place), h.dtype.type(1 / len(place))
+        side, odds = self._first_turns(known, targets)
+        first = -share * side / (1 + np.exp(side * odds))
+        row, node, side, there, odds = self._more_turns(known, targets)
+        more = np.repeat(-share * side / (1 + np.exp(side * odds)), WIDTH).reshape(-1, WIDTH)
+        lower, slopes = _by_row(node, more * there, len(w["nodes"]))
+        upper = np.arange(len(w["nodes"]) - first.shape[1], len(w["nodes"]))
+        dh = np.zeros_like(h)
+        dh.reshape(-1, WIDTH)[place] = first @ w["nodes"][-TOP:] + _sums_by(row, more * w["nodes"].take(node, axis=0), len(place))
         da = dh @ _turned(v)
         ds = a * (da - _sums(da * a)) / np.float32(np.sqrt(WIDTH))
         dq, dk, dv = ds @ k, _turned(ds) @ q, _turned(a) @ dh
         dx = dh + dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T
         flat = x.reshape(-1, WIDTH)
-        used, spot = np.unique(ids, return_inverse=True)
-        spot = spot.ravel()
         every = slice(None)
         return {
-            "ids": (used, np.stack([np.bincount(spot, flat_dx) for flat_dx in dx.reshape(-1, WIDTH).T], axis=1)),
+            "ids": _by_row(ids.ravel(), dx.reshape(-1, WIDTH), len(w["ids"])),
+            "nodes": (np.concatenate((lower, upper)), np.concatenate((slopes, first.T @ known))),
             "places": (every, dx.sum(axis=0)),
-            "out": (every, error.T @ h.reshape(-1, WIDTH)),
-            "bias": (every, error.sum(axis=0).reshape(-1, WIDTH)),
             "query": (every, flat.T @ dq.reshape(-1, WIDTH)),
             "key": (every, flat.T @ dk.reshape(-1, WIDTH)),
             "value": (every, flat.T @ dv.reshape(-1, WIDTH)),
         }
 
 
+def _sums_by(number: np.ndarray, slopes: np.ndarray, size: int) -> np.ndarray:
+    return np.stack([np.bincount(number, column, minlength=size) for column in np.ascontiguousarray(slopes.T)], axis=1)
+
+
+def _by_row(rows: np.ndarray, slopes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different ``rows``, of ``size`` there are, and the sum of each one's slopes."""
+    used = np.flatnonzero(np.bincount(rows, minlength=size))
+    spot = np.empty(size, dtype=np.int64)
+    spot[used] = np.arange(len(used))
+    return used, _sums_by(spot.take(rows), slopes, len(used)).astype(slopes.dtype)
+
+
 def windows(ids: np.ndarray, at: np.ndarray, start_id: int, step: int = CONTEXT // 2) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Windows over texts ``ids[at[i]:at[i+1]]``: inputs, targets, which targets count here, and the window's text.
 
@@ -113,22 +188,10 @@ def windows(ids: np.ndarray, at: np.ndarray, start_id: int, step: int = CONTEXT
     return inputs, targets, counted, text
 
 
-def classes_by_mass(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each id's class and its log10 probability within the class.
-
-    Ids in order of their counts, add-one smoothed, fill classes of about equal mass.
-    """
-    mass = counts + 1.0
-    order = np.argsort(-mass, kind="stable")
-    middle = (np.cumsum(mass[order]) - mass[order] / 2) / mass.sum()
-    group = np.empty(len(mass), dtype=np.int64)
-    group[order] = np.minimum((middle * CLASSES).astype(np.int64), CLASSES - 1)
-    inside = np.log10(mass / np.bincount(group, mass, minlength=CLASSES)[group])
-    return group, inside
-
-
 #: Bytes of text that a task turns into arrays at a time; these take many times that memory.
 PIECE = 1 << 18
+#: Texts that a task encodes before it passes them on.
+TEXTS = 1024
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -164,7 +227,7 @@ def score_texts(docs: DataFrame, training: str, vocabulary: str, rounds: int = 2
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, row = encoder(vocabulary), TaskContext.get().partitionId() << 40
-        for batch in batches:
+        for batch in (b.slice(i, TEXTS) for b in batches for i in range(0, b.num_rows, TEXTS)):
             n, known, base, rare = [], [], [], []
             for block in word_blocks(batch.column(1), size=PIECE):
                 at = np.minimum(np.searchsorted(hashes, block.hashes), max(0, len(hashes) - 1))
@@ -187,8 +250,8 @@ def score_texts(docs: DataFrame, training: str, vocabulary: str, rounds: int = 2
     kind = docs.schema["doc_id"].dataType.simpleString()
     columns = "training boolean, n long, known long, base double, rare array<long>, ids binary"
     texts = staged(docs.mapInArrow(read, f"row long, doc_id {kind}, {columns}"), "lm_texts")
-    model, group, inside = fit_attention(texts.where("training").select("row", "ids"), vocabulary, rounds)
-    start_id = len(group) - 1
+    model = fit_attention(texts.where("training").select("row", "ids"), vocabulary, rounds)
+    start_id = len(model.weights["ids"]) - 1
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,10 +260,9 @@ def score_texts(docs: DataFrame, training: str, vocabulary: str, rounds: int = 2
                 inputs, targets, counted, text = windows(ids, at, start_id)
                 for i in range(0, len(text), 512):
                     part, use = slice(i, i + 512), counted[i : i + 512]
-                    t = targets[part][use]
-                    p = model.classes(model.attend(inputs[part])[0][use])[np.arange(len(t)), group[t]]
+                    found = model.log_likelihood(model.attend(inputs[part])[0][use], targets[part][use])
                     of = np.repeat(text[part], use.sum(axis=1))
-                    out[first : first + len(at) - 1] += np.bincount(of, np.log10(p) + inside[t], minlength=len(at) - 1)
+                    out[first : first + len(at) - 1] += np.bincount(of, found / np.log(10), minlength=len(at) - 1)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out)], names=["row", "score"])
 
     scores = texts.select("row", "ids").mapInArrow(score, "row long, score double")
@@ -222,7 +284,7 @@ def score_texts(docs: DataFrame, training: str, vocabulary: str, rounds: int = 2
     )
 
 
-def _runs(column: pa.Array, size: int = 1 << 19) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _runs(column: pa.Array, size: int = 1 << 16) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Ids of consecutive texts joined, about ``size`` at a time: the first text, the ids, where each text begins."""
     texts, first, total = [], 0, 0
     for i, raw in enumerate(column):
@@ -233,10 +295,10 @@ def _runs(column: pa.Array, size: int = 1 << 19) -> Iterator[tuple[int, np.ndarr
             texts, first, total = [], i + 1, 0
 
 
-def fit_attention(texts: DataFrame, vocabulary: str, rounds: int) -> tuple[Attention, np.ndarray, np.ndarray]:
+def fit_attention(texts: DataFrame, vocabulary: str, rounds: int) -> Attention:
     """Count the ids of all ``texts`` (``row``, ``ids``) and train the attention on them, each window in one of the rounds.
 
-    The weights are rows of a table, one for each id of the vocabulary and a few more. Spark averages what the tasks
+    The weights are rows of a table, two for each id of the vocabulary and a few more. Spark averages what the tasks
     learned, a row by how often a task used it.
     """
     size = encoder(vocabulary).size + 2  # the end and the start of a text
@@ -253,8 +315,7 @@ def fit_attention(texts: DataFrame, vocabulary: str, rounds: int) -> tuple[Atten
     found = texts.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     for r in found.collect():  # at most one row per id of the vocabulary
         counts[r["id"]] = r["n"]
-    group, inside = classes_by_mass(counts)
-    model = Attention(size)
+    model = Attention(Turns(counts))
     columns = [f"w{i}" for i in range(WIDTH)]
     for round_ in range(rounds):
 
@@ -268,7 +329,7 @@ def fit_attention(texts: DataFrame, vocabulary: str, rounds: int) -> tuple[Atten
                     inputs, targets, real, _ = windows(ids, at, size - 1, CONTEXT)
                     for i in range(first, len(inputs), 256 * rounds):
                         use = slice(i, i + 256 * rounds, rounds)
-                        slopes = model.gradients(inputs[use], group[targets[use]], real[use])
+                        slopes = model.gradients(inputs[use], targets[use], real[use])
                         steps += 1
                         for k, (rows, g) in slopes.items():  # Adam
                             mean[k][rows] = m = 0.9 * mean[k][rows] + 0.1 * g
@@ -287,7 +348,7 @@ def fit_attention(texts: DataFrame, vocabulary: str, rounds: int) -> tuple[Atten
         flat[learned["place"].to_numpy()] = np.stack([learned[c].to_numpy() for c in columns], axis=1)
         ends = np.cumsum([len(w) for w in model.weights.values()])[:-1]
         model.weights = dict(zip(model.weights, np.split(flat, ends)))
-    return model, group, inside
+    return model
 
 
 def document_likelihood(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
