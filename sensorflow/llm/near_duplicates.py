@@ -1,13 +1,14 @@
 """Groups of near-duplicate documents by weighted MinHash of their five-word shingles.
 
-Exact copies count once. Texts that agree in a band of their signatures share a bucket. Whole texts are compared in a few
-rounds, as many for any data:
+Exact copies count once. Texts that agree in a band of their signatures share a bucket. Texts with too many shingles that
+no other text has are similar to none and drop out. Whole texts are compared in three rounds, for any data:
 
 1. Each text with the one that leads most of its buckets. This joins a group of copies without pairing it up.
 2. Where a bucket still holds several classes, each text with a few others of its buckets, those whose sketches, two bits
-   of each signature component, differ least from its own; and again where several classes are left. This joins a group
-   of near copies by about as many comparisons as it has texts.
-3. All other pairs that may be similar by their sketches, if their classes still differ.
+   of each signature component, differ least from its own. This joins a group of near copies by about as many comparisons
+   as it has texts.
+3. All other pairs that may be similar by their sketches and by the shingles that they can share, if their classes still
+   differ.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ from sensorflow.llm.wordhash import mix, word_blocks
 
 #: 32 bands of 8 components: texts of similarity 0.8 share a bucket with probability 0.997, of 0.3 with 0.002.
 BANDS, ROWS = 32, 8
-#: Rounds in which each text meets a few others of its buckets, and how many of them in each bucket.
-AROUND, NEXT = 2, 4
+#: How many others of each of its buckets a text meets before all pairs of classes do.
+NEXT = 4
 #: Members of a large bucket that meet in one task.
 BLOCK = 2048
 #: Bytes of text whose words are hashed at a time.
@@ -79,6 +80,16 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["node", "bag"])
 
 
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each element of each text's bag."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, 64):
+            nodes, bags = batch.column(0)[i : i + 64], batch.column(1)[i : i + 64]
+            parts = [np.frombuffer(one.as_buffer(), dtype=np.int32) for one in bags]
+            texts = np.repeat(nodes.to_numpy(), [len(part) for part in parts])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(parts)), pa.array(texts)], names=["element", "node"])
+
+
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The overlap of each pair's shingles, ``bag_a`` and ``bag_b``."""
     for batch in batches:
@@ -110,13 +121,21 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     texts = staged(texts.withColumn("node", F.monotonically_increasing_id()), "near_texts")
 
     members = texts.select("node", F.explode("bands").alias("band"))
-    leads = members.groupBy("band").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead != last")
-    buckets = staged(members.join(leads.drop("last"), "band"), "near_buckets")
+    several = members.groupBy("band").agg(F.min("node").alias("_r"), F.max("node").alias("_s")).where("_r != _s").select("band")
+    buckets = staged(members.join(several, "band"), "near_buckets")
     # Only texts with company are compared as a whole.
     company = texts.join(buckets.select("node").distinct(), "node", "left_semi").select("key", "node")
     whole = keyed.select("key", "text").join(company, "key").groupBy("node").agg(F.any_value("text").alias("text"))
     whole = staged(whole.mapInArrow(_bags, "node long, bag binary"), "near_whole")
 
+    # What no other text has bounds a text's similarity to any of them.
+    own = whole.mapInArrow(_elements, "element int, node long").groupBy("element")
+    own = own.agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("n")).where("n = 1").groupBy("node").agg(F.sum("n").alias("own"))
+    sizes = whole.select("node", (F.octet_length("bag") / 4).cast("int").alias("size")).join(own, "node", "left")
+    sizes = sizes.withColumn("common", (F.col("size") - F.coalesce("own", F.lit(0))).cast("int")).drop("own")
+    sizes = sizes.where(F.col("common") / F.col("size") >= similarity).join(texts.select("node", "sketch"), "node")
+    members = staged(buckets.join(sizes, "node").withColumnRenamed("node", "a"), "near_members")
+
     def compared(pairs: DataFrame) -> DataFrame:
         left = whole.select(F.col("node").alias("a"), F.col("bag").alias("bag_a"))
         right = whole.select(F.col("node").alias("b"), F.col("bag").alias("bag_b"))
@@ -124,43 +143,44 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         found = staged(joined.mapInArrow(_compared, "a long, b long, overlap double"), "near_overlaps")
         return found.where(F.col("overlap") >= similarity).select("a", "b")
 
-    shared = buckets.where("node != lead").groupBy("node", "lead").agg(F.count(F.lit(1)).alias("n"))
-    closest = shared.groupBy(F.col("node").alias("a")).agg(F.max(F.struct("n", "lead"))["lead"].alias("b"))
-    links = compared(staged(closest, "near_pairs"))
-    classes = components(links, "near_classes")
-
-    def rooted(table: DataFrame, side: str) -> DataFrame:
-        """Add the root of the texts in column ``side``."""
-        roots = classes.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
-        return table.join(roots, side, "left").withColumn(f"root_{side}", F.coalesce(f"root_{side}", side))
-
-    def members_apart() -> DataFrame:
+    def members_apart(classes: DataFrame) -> DataFrame:
         """Members of buckets that hold several classes; a large bucket's are dealt over several tasks."""
-        apart = rooted(buckets.select(F.col("node").alias("a"), "band"), "a")
-        mixed = apart.groupBy("band").agg(F.min("root_a").alias("_r"), F.max("root_a").alias("_s"), F.count(F.lit(1)).alias("size"))
-        mixed = mixed.where("_r != _s").select("band", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
-        apart = apart.join(mixed, "band").join(texts.select(F.col("node").alias("a"), "sketch"), "a")
-        return staged(apart, "near_apart")
-
-    member = F.struct(F.col("a").alias("b"), F.col("root_a").alias("root_b"), F.col("sketch").alias("other"))
-    for _ in range(AROUND):
-        row = Window.partitionBy("band", F.pmod(F.hash("a"), F.col("blocks"))).orderBy(F.xxhash64("a"))
-        next_ones = F.array(*[F.lead(member, i).over(row) for i in range(1, NEXT + 1)])
-        around = members_apart().select("a", "root_a", "sketch", next_ones.alias("next")).select("a", "root_a", "sketch", F.inline("next"))
-        around = around.where("root_a != root_b").withColumn("differences", _differences(F.col("sketch"), F.col("other")))
-        around = around.where(F.col("differences") <= most_differences(similarity)).groupBy("a")
-        around = around.agg(F.slice(F.sort_array(F.collect_set(F.struct("differences", "b"))), 1, NEXT).alias("found"))
-        links = links.unionAll(compared(staged(around.select("a", F.explode("found.b").alias("b")), "near_pairs")))
-        classes = components(links, "near_classes")
-
-    apart = members_apart()
-    left = apart.withColumn("block", F.pmod(F.hash("a"), F.col("blocks")))
-    right = apart.select("band", F.col("a").alias("b"), F.col("root_a").alias("root_b"), F.col("sketch").alias("other"), "blocks")
-    right = right.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
-    met = left.join(right, ["band", "block"]).where("root_a < root_b")
-    met = met.where(_differences(F.col("sketch"), F.col("other")) <= most_differences(similarity))
-    links = links.unionAll(compared(staged(met.select("a", "b").distinct(), "near_pairs")))
-    classes = components(links, "near_classes")
+        rooted = members.join(classes.select(F.col("node").alias("a"), F.col("root").alias("root_a")), "a", "left")
+        rooted = rooted.withColumn("root_a", F.coalesce("root_a", "a"))
+        mixed = rooted.groupBy("band").agg(F.min("root_a").alias("_r"), F.max("root_a").alias("_s"), F.count(F.lit(1)).alias("n"))
+        return rooted.join(mixed.where("_r != _s").select("band", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "band")
+
+    member = F.struct(F.col("a").alias("b"), F.col("root_a").alias("root"), "sketch", "size", "common")
+
+    def may_be_similar(other: Column) -> Column:
+        """Whether the row's text and the ``other`` member are of different classes that a link could join."""
+        least = F.least("common", other["common"])
+        bound = least / (F.col("size") + other["size"] - least) >= similarity
+        return (F.col("root_a") != other["root"]) & bound & (_differences(F.col("sketch"), other["sketch"]) <= most_differences(similarity))
+
+    leads = members.groupBy("band").agg(F.min("a").alias("b"))
+    shared = members.select("a", "band").join(leads, "band").where("a != b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+    led = compared(shared.groupBy("a").agg(F.max(F.struct("n", "b"))["b"].alias("b")))
+    # A text leads only later ones. Following it to its own leader is enough to tell most classes apart here.
+    further = led.select(F.col("a").alias("b"), F.col("b").alias("further"))
+    classes = led.join(further, "b", "left").select(F.col("a").alias("node"), F.coalesce("further", "b").alias("root"))
+
+    row = Window.partitionBy("band", F.pmod(F.hash("a"), F.col("blocks"))).orderBy(F.xxhash64("a"))
+    next_ones = F.filter(F.array(*[F.lead(member, i).over(row) for i in range(1, NEXT + 1)]), F.isnotnull)
+    around = members_apart(classes).withColumn("next", next_ones).select("a", "sketch", F.explode(F.filter("next", may_be_similar)).alias("other"))
+    nearest = F.struct(_differences(F.col("sketch"), F.col("other.sketch")).alias("differences"), "other.b")
+    around = around.groupBy("a").agg(F.slice(F.sort_array(F.collect_set(nearest)), 1, NEXT).alias("found"))
+    classes = components(led.unionAll(compared(around.select("a", F.explode("found.b").alias("b")))), "near_classes")
+
+    left = staged(members_apart(classes).join(texts.select(F.col("node").alias("a"), "bands"), "a"), "near_apart")
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    right = left.select("band", member.alias("other"), F.col("bands").alias("others"), every.alias("block"))
+    met = left.withColumn("block", F.pmod(F.hash("a"), F.col("blocks"))).join(right, ["band", "block"])
+    # Each pair once, in the first band that it shares.
+    met = met.where("root_a < other.root").where(may_be_similar(F.col("other")))
+    met = met.where(F.array_min(F.array_intersect("bands", "others")) == F.col("band"))
+    known = classes.select(F.col("node").alias("a"), F.col("root").alias("b"))
+    classes = components(known.unionAll(compared(met.select("a", "other.b"))), "near_classes")
 
     named = texts.select("key", "node").join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
     rows = signed.select("doc_id", "key").join(named, "key")
