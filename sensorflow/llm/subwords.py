@@ -12,6 +12,8 @@ from sensorflow.llm.wordhash import WordCache, ragged, word_blocks
 
 _encoders: dict[str, "SubwordEncoder"] = {}
 _SEPARATOR = " \0 "
+#: Bytes of text whose words are looked up at a time; their arrays take up to 60 times that memory.
+PIECE = 1 << 18
 
 
 class SubwordEncoder:
@@ -61,7 +63,7 @@ class SubwordEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, without special tokens added; none for a null."""
-        for block in word_blocks(texts, lower=self.lower, cut=True):
+        for block in word_blocks(texts, lower=self.lower, cut=True, size=PIECE):
             numbers, new, afresh = self.cache.find(block)
             if afresh:
                 self._clear()
