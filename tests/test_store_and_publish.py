@@ -182,3 +182,24 @@ def test_upsert_equals_one_merge_with_full_order_and_is_idempotent(spark, odd, s
     once = st.upsert_scored_points(spark, odd, store=f"{scratch}/store")
     assert_same(once, want.toPandas(), list(ps.IDENTITY))
     assert_same(st.upsert_scored_points(spark, odd, store=f"{scratch}/store"), want.toPandas(), list(ps.IDENTITY))
+
+
+def test_each_line_is_built_once(spark):
+    lines = ps.line_protocol(_writes(spark, []).repartition(2))
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("concat(CO2, =") == 1
+
+
+def test_writes_without_a_line(spark):
+    t = dt.datetime(2024, 1, 1, 8, 5, tzinfo=UTC)
+    fields = (None, None, None, 800.0, None, None, None)
+    # Made-up store writes for the test: missing parts, and one write that comes twice.
+    rows = [
+        (1, t, None, (1.0, "r"), fields, t), (2, t, "room", (1.0, "r"), fields, None), (3, t, "room", (1.0, "r"), None, t),
+        (4, t, "room", None, fields, t), (4, t, "room", None, fields, t), (5, t, "", (None, ""), (None,) * 6 + (0,), t),
+        (None, None, "room", (0.0, None), fields, t),
+    ]
+    assert [tuple(r) for r in ps.line_protocol(_writes(spark, rows)).collect()] == [
+        (4, "room CO2=800 1704096300000000000"), (4, "room CO2=800 1704096300000000000"),
+        (5, ",room= tree_prediction=0i 1704096300000000000"), (None, "room,Occupancy=0.0 CO2=800 1704096300000000000"),
+    ]
