@@ -203,3 +203,20 @@ def test_writes_without_a_line(spark):
         (4, "room CO2=800 1704096300000000000"), (4, "room CO2=800 1704096300000000000"),
         (5, ",room= tree_prediction=0i 1704096300000000000"), (None, "room,Occupancy=0.0 CO2=800 1704096300000000000"),
     ]
+
+
+def test_uploads_are_published_as_returned(spark, scratch):
+    from sensorflow.plans import uploads as up
+
+    # Made-up uploads for the test: a header and a line that come twice, a missing text and a line without a date.
+    head = "date,Temperature,Humidity,Light,CO2,HumidityRatio,Occupancy"
+    good = "2024-01-01 08:00:00,20,25,0,440,0.0036,0"
+    rows = [(1, 1, head), (1, 2, good), (1, 2, good), (1, 3, None), (1, 4, ",20,25,0,440,0.0036,0"), (2, 1, head), (2, 1, head), (2, 2, good)]
+    lines = spark.createDataFrame([(f, f"uploads/r{f}/f.csv", n, t) for f, n, t in rows], "file_id bigint, path string, line_no int, text string")
+    lines.write.parquet(f"{scratch}/csv_lines.parquet")
+    got = up.publish_csv_uploads(spark, scratch, topic_folder=f"{scratch}/topic")
+    assert sorted((r["file_id"], r["line_no"]) for r in got.collect()) == [(1, 2)] * 2 + [(2, 2)] * 4
+    sent = spark.read.parquet(f"{scratch}/topic").select(F.col("value").cast("string")).collect()
+    assert sorted(r["value"] for r in sent) == sorted(r["value"] for r in got.collect())
+    # What is returned was read and formed before it was sent, not again.
+    assert "RLIKE(" not in got._jdf.queryExecution().optimizedPlan().toString()
